@@ -1,9 +1,10 @@
 """DuckDB SQL that states what each query returns, used to test the Spark queries.
 
 Each `<query>.sql` file beside the module that builds the query holds the final
-SELECT; `mart_layer.sql` holds the shared cleaning and star-schema steps as
-common table expressions over the raw tables. `oracle_queries` joins them into
-one self-contained statement per query.
+SELECT, optionally preceded by further common table expressions (then it starts
+with a comma); `mart_layer.sql` holds the shared cleaning and star-schema steps
+as common table expressions over the raw tables. `oracle_queries` joins them
+into one self-contained statement per query.
 """
 
 from __future__ import annotations
@@ -25,5 +26,5 @@ def oracle_queries() -> dict[str, str]:
     out = {}
     for name, path in _sql_files().items():
         body = path.read_text().strip()
-        out[name] = f"{layer}\n{body}" if body.startswith(",") else body
+        out[name] = f"{layer}\n{body}"
     return out
