@@ -44,22 +44,46 @@ def descending_totals(
     partition: Sequence[str] = (),
     tiebreak: Sequence[Column] = (),
     prefix: str = "_",
+    totals: Sequence[str] = (),
+    materialize: bool = True,
 ) -> DataFrame:
     """Add running figures for a descending order of `value` within `partition`.
 
     Adds `{prefix}cum`: the sum of `value` over rows whose value is at least this
     row's (ties included); `{prefix}dense`: dense rank by falling value;
-    `{prefix}total` and `{prefix}members`: sum and row count of the partition; and,
-    when `tiebreak` is given, `{prefix}pos`: the 1-based row position ordered by
-    value descending and then the tie-breakers. `value` must not be NULL.
+    `{prefix}total` and `{prefix}members`: sum and row count of the partition;
+    `{prefix}total_<c>` for every column in `totals`; and, when `tiebreak` is
+    given, `{prefix}pos`: the 1-based row position ordered by value descending and
+    then the tie-breakers. `value` must not be NULL.
+
+    With `materialize` the input rows (one per ranked member, typically an
+    aggregate of a fact) are checkpointed once to the session's checkpoint folder,
+    so the fact behind them is scanned once although two passes read them. The
+    rows are shuffled once, by (partition, bucket). Windows run inside each
+    bucket; the per-bucket summary is aggregated on that same partitioning, so
+    it needs no exchange, and its offsets come back through a broadcast.
     """
     part = list(partition)
     b = f"{prefix}bucket"
     bucketed = df.withColumn(b, value_bucket(F.col(value)))
-    per_bucket = bucketed.groupBy(*part, b).agg(
+    if materialize:
+        # Both passes below read the rows; a reliable checkpoint computes them once.
+        bucketed = bucketed.checkpoint(eager=True)
+    in_bucket = Window.partitionBy(*part, b).orderBy(F.col(value).desc())
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local_cols = [
+        F.sum(value).over(running).alias(f"{prefix}lcum"),
+        F.dense_rank().over(in_bucket).alias(f"{prefix}ldense"),
+    ]
+    if tiebreak:
+        ordered = Window.partitionBy(*part, b).orderBy(F.col(value).desc(), *tiebreak)
+        local_cols.append(F.row_number().over(ordered).alias(f"{prefix}lpos"))
+    local = bucketed.select("*", *local_cols)
+    per_bucket = local.groupBy(*part, b).agg(
         F.sum(value).alias(f"{prefix}bsum"),
         F.count(F.lit(1)).alias(f"{prefix}bn"),
-        F.count_distinct(value).alias(f"{prefix}bdistinct"),
+        F.max(f"{prefix}ldense").alias(f"{prefix}bdistinct"),
+        *[F.sum(c).alias(f"{prefix}b_{c}") for c in totals],
     )
     above = Window.partitionBy(*part).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*part)
@@ -71,21 +95,19 @@ def descending_totals(
         F.coalesce(F.sum(f"{prefix}bn").over(above), F.lit(0)).alias(f"{prefix}off_pos"),
         F.sum(f"{prefix}bsum").over(whole).alias(f"{prefix}total"),
         F.sum(f"{prefix}bn").over(whole).alias(f"{prefix}members"),
+        *[F.sum(f"{prefix}b_{c}").over(whole).alias(f"{prefix}total_{c}") for c in totals],
     )
     # At most ~1,100 buckets per ranking group: a size bound that does not grow with rows.
-    joined = bucketed.join(F.broadcast(offsets), [*part, b], "inner")
-    in_bucket = Window.partitionBy(*part, b).orderBy(F.col(value).desc())
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(f"{prefix}cum", F.col(f"{prefix}off_sum") + F.sum(value).over(running))
-    out = out.withColumn(
-        f"{prefix}dense", (F.col(f"{prefix}off_dense") + F.dense_rank().over(in_bucket)).cast("int")
+    joined = local.join(F.broadcast(offsets), [*part, b], "inner")
+    out = joined.withColumn(f"{prefix}cum", F.col(f"{prefix}off_sum") + F.col(f"{prefix}lcum")).withColumn(
+        f"{prefix}dense", (F.col(f"{prefix}off_dense") + F.col(f"{prefix}ldense")).cast("int")
     )
     if tiebreak:
-        ordered = Window.partitionBy(*part, b).orderBy(F.col(value).desc(), *tiebreak)
-        out = out.withColumn(
-            f"{prefix}pos", F.col(f"{prefix}off_pos") + F.row_number().over(ordered)
-        )
-    return out.drop(b, f"{prefix}off_sum", f"{prefix}off_dense", f"{prefix}off_pos")
+        out = out.withColumn(f"{prefix}pos", F.col(f"{prefix}off_pos") + F.col(f"{prefix}lpos"))
+    return out.drop(
+        b, f"{prefix}off_sum", f"{prefix}off_dense", f"{prefix}off_pos",
+        f"{prefix}lcum", f"{prefix}ldense", f"{prefix}lpos",
+    )
 
 
 def share_at_most(cum: Column, total: Column, pct: int) -> Column:
@@ -134,31 +156,38 @@ _COUNT_SUMS = ("order_items", "on_time_handovers", "known_handovers", "late_hand
 
 def seller_members(
     items: DataFrame,
-    seller_ids: DataFrame,
+    sellers: DataFrame,
     keys: Sequence[str] = (),
     include_idle: bool = True,
 ) -> DataFrame:
     """Per-seller sums over item rows, one member per known seller plus one for unknown ids.
 
-    Items are first aggregated by their raw seller id (map-side combined, so a
-    seller holding a third of all items costs one row per task), then matched with
-    the distinct known ids. Ids absent from the seller table merge into one member
-    whose seller_id is NULL. With `include_idle`, known sellers without items are
-    members with zero counts and NULL sums. `keys` adds grouping columns such as a
-    quarter; idle sellers are not repeated per key.
+    `sellers` has one row per known seller_id, optionally with attribute columns
+    (city, state) that are carried along. Items are first aggregated by their raw
+    seller id (map-side combined, so a seller holding a third of all items costs
+    one row per task) and matched with the known sellers on the same hash
+    partitioning. Ids absent from the
+    seller table are merged into one member whose seller_id (and attributes) are
+    NULL; the regrouping shuffles aggregated rows only. With `include_idle`, known sellers without items are members with zero
+    counts and NULL sums. `keys` adds grouping columns such as a quarter; idle
+    sellers are not repeated per key.
     """
     keys = list(keys)
+    attrs = [c for c in sellers.columns if c != "seller_id"]
     per_id = items.groupBy(*keys, "seller_id").agg(*[f().alias(n) for n, f in _SELLER_SUMS.items()])
-    known = seller_ids.select("seller_id", F.lit(True).alias("_known"))
+    known = sellers.select("seller_id", *attrs, F.lit(True).alias("_known"))
     how = "full" if include_idle and not keys else "left"
     matched = per_id.join(known, "seller_id", how)
-    member = F.when(F.col("_known"), F.col("seller_id")).alias("seller_id")
-    merged = matched.groupBy(*keys, member).agg(
-        *[F.sum(n).alias(n) for n in _SELLER_SUMS]
+    # Regroup the aggregated rows: known ids stay one row each, unknown ids merge into one.
+    member = F.when(F.col("_known"), F.col("seller_id"))
+    merged = matched.groupBy(*keys, member.alias("seller_id")).agg(
+        *[F.first(a).alias(a) for a in attrs],
+        *[F.sum(n).alias(n) for n in _SELLER_SUMS],
     )
     return merged.select(
         *keys,
         "seller_id",
+        *attrs,
         *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) if n in _COUNT_SUMS
           else F.col(n).cast("decimal(22,2)").alias(n) if n == "revenue" else F.col(n)
           for n in _SELLER_SUMS],
@@ -176,9 +205,15 @@ def with_seller_rates(members: DataFrame, settings: Settings = DEFAULT) -> DataF
     )
 
 
-def classify_revenue(members: DataFrame, partition: Sequence[str] = (), settings: Settings = DEFAULT) -> DataFrame:
+def classify_revenue(
+    members: DataFrame,
+    partition: Sequence[str] = (),
+    settings: Settings = DEFAULT,
+    totals: Sequence[str] = (),
+) -> DataFrame:
     """Add revenue_rank, revenue_total, cumulative_share and abc_class within `partition`.
 
+    `totals` names further columns whose partition sums are added as `<c>_total`.
     A NULL revenue ranks as 0 and has no share or class. Ties share their rank,
     share and class, because each member's share counts all members earning at
     least as much.
@@ -188,12 +223,14 @@ def classify_revenue(members: DataFrame, partition: Sequence[str] = (), settings
         "_rank_value",
         partition,
         prefix="_r",
+        totals=totals,
     )
     share = F.when(F.col("revenue").isNotNull(), ratio(F.col("_rcum"), F.col("_rtotal")))
     return ranked.select(
         *[c for c in members.columns],
         F.col("_rdense").alias("revenue_rank"),
         F.col("_rtotal").alias("revenue_total"),
+        *[F.col(f"_rtotal_{c}").alias(f"{c}_total") for c in totals],
         share.alias("cumulative_share"),
         abc_class(F.col("_rcum"), F.col("_rtotal"), share, settings).alias("abc_class"),
     )

@@ -39,15 +39,20 @@ def period_items(model: Model, start: dt.date | None = None, end: dt.date | None
 
 def supplier_revenue_abc(model: Model, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Every member ranked by revenue over the period and classified A, B or C."""
-    members = seller_members(period_items(model, start, end), model.seller_ids)
+    members = seller_members(period_items(model, start, end), model.seller_places.select("seller_id"))
     ranked = classify_revenue(members, settings=model.settings)
     return ranked.select("seller_id", "order_items", "revenue", "revenue_rank", "cumulative_share", "abc_class")
 
 
-def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """All members with sums, rates, rank, share, class and traffic light (the scorecard's base)."""
-    members = seller_members(period_items(model, start, end), model.seller_ids)
-    ranked = classify_revenue(members, settings=model.settings)
+def seller_profile(
+    model: Model, start: dt.date | None = None, end: dt.date | None = None, totals: Sequence[str] = ()
+) -> DataFrame:
+    """All members with place, sums, rates, rank, share, class and traffic light.
+
+    `totals` adds grand totals of further member columns (as `<c>_total`).
+    """
+    members = seller_members(period_items(model, start, end), model.seller_places)
+    ranked = classify_revenue(members, settings=model.settings, totals=totals)
     return with_seller_rates(ranked, model.settings)
 
 
@@ -56,10 +61,8 @@ def supplier_scorecard(model: Model, min_items: int | None = None) -> DataFrame:
     floor = model.settings.min_items if min_items is None else min_items
     prof = seller_profile(model)
     relevant = prof.where(F.col("seller_id").isNotNull() & (F.col("order_items") >= floor))
-    places = model.seller_places.select("seller_id", "state")
     return (
-        relevant.join(places, "seller_id", "left")
-        .select(
+        relevant.select(
             "seller_id", "state", "order_items", "revenue", "abc_class", "supplier_otd",
             "avg_processing_days", "supplier_complaint_rate", "otd_status",
         )
@@ -139,11 +142,11 @@ def risk_matrix(model: Model, otd_line: float | None = None, complaint_line: flo
 def critical_suppliers(model: Model, classes: Sequence[str] | None = None) -> DataFrame:
     """Relevant red sellers of the chosen classes with their shares of revenue and late handovers.
 
-    Shares are over all members, unknown sellers included; the two grand totals
-    come out of the bounded bucket tables of the rankings, not a global window.
+    Shares are over all members, unknown sellers included; both grand totals
+    come out of the bounded bucket table of the revenue ranking, not a global window.
     """
     classes = ("A",) if classes is None else tuple(classes)
-    prof = descending_totals(seller_profile(model), "late_handovers", prefix="_l")
+    prof = seller_profile(model, totals=["late_handovers"])
     floor = model.settings.min_items
     picked = prof.where(
         F.col("seller_id").isNotNull()
@@ -157,13 +160,14 @@ def critical_suppliers(model: Model, classes: Sequence[str] | None = None) -> Da
         "revenue",
         "late_handovers",
         ratio(F.col("revenue"), F.col("revenue_total")).alias("revenue_share"),
-        ratio(F.col("late_handovers"), F.col("_ltotal")).alias("late_handover_share"),
+        ratio(F.col("late_handovers"), F.col("late_handovers_total")).alias("late_handover_share"),
     ).orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc())
 
 
 def _late_members(model: Model) -> DataFrame:
     """Members of the analysis period (unknown sellers as one) with their late handovers."""
-    return seller_members(period_items(model), model.seller_ids).select("seller_id", "order_items", "late_handovers")
+    members = seller_members(period_items(model), model.seller_places.select("seller_id"))
+    return members.select("seller_id", "order_items", "late_handovers")
 
 
 def late_handover_pareto(model: Model, n: int = 50) -> DataFrame:
@@ -226,7 +230,8 @@ def late_handover_share_by_state(model: Model) -> DataFrame:
 
 def default_seller(model: Model) -> DataFrame:
     """One row: the known seller with most items in the analysis period, ties by smallest id."""
-    prof = seller_members(period_items(model), model.seller_ids).where(F.col("seller_id").isNotNull())
+    prof = seller_members(period_items(model), model.seller_places.select("seller_id"))
+    prof = prof.where(F.col("seller_id").isNotNull())
     return prof.orderBy(F.col("order_items").desc(), F.col("seller_id").asc()).limit(1).select("seller_id")
 
 
@@ -288,7 +293,7 @@ def _quarter_label(date_col: str) -> F.Column:
 def seller_abc_by_quarter(model: Model) -> DataFrame:
     """ABC classes recomputed inside each calendar quarter of the analysis period."""
     items = period_items(model).withColumn("quarter", _quarter_label("purchase_date"))
-    members = seller_members(items, model.seller_ids, keys=["quarter"], include_idle=False)
+    members = seller_members(items, model.seller_places.select("seller_id"), keys=["quarter"], include_idle=False)
     ranked = classify_revenue(members, partition=["quarter"], settings=model.settings)
     return ranked.select(
         "quarter", "seller_id", "order_items", "revenue", "cumulative_share", "abc_class"
@@ -304,7 +309,7 @@ def abc_class_transitions(
 
     def classes(period: tuple[dt.date, dt.date], name: str) -> DataFrame:
         items = in_period(model.fact_order_items, *period)
-        members = seller_members(items, model.seller_ids, include_idle=False)
+        members = seller_members(items, model.seller_places.select("seller_id"), include_idle=False)
         return classify_revenue(members, settings=model.settings).select(
             "seller_id", F.col("abc_class").alias(name)
         )
