@@ -29,7 +29,15 @@ DEFAULT_MANIFEST: dict[str, str] = {t: f"{t}.csv" for t in RAW_TABLES + OPTIONAL
 # Tables whose text fields may hold line breaks.
 MULTILINE_TABLES = frozenset({"order_reviews"})
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Text is kept exactly: Spark's writer would otherwise trim spaces around values.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
