@@ -28,3 +28,8 @@ def oracle_queries() -> dict[str, str]:
         body = path.read_text().strip()
         out[name] = f"{layer}\n{body}"
     return out
+
+
+def with_layer(body: str) -> str:
+    """Prefix a query body with the shared cleaning and star-schema expressions."""
+    return f"{(_ROOT / 'plans' / 'mart_layer.sql').read_text().strip()}\n{body.strip()}"
