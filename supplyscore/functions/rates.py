@@ -36,3 +36,12 @@ def year_month(date_col: str | Column) -> Column:
 def first_value(c: str) -> Column:
     """The one non-NULL value of a column within a group (used to merge partial rows)."""
     return F.first(c, ignorenulls=True).alias(c)
+
+
+def sorted_small(df, *cols):
+    """Sort a result whose size is bounded by the calendar or a fixed list, in one task.
+
+    Only for outputs such as one row per month of a period or per named KPI:
+    it saves the sampling pass of a distributed sort.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)

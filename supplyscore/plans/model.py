@@ -89,6 +89,17 @@ class Model:
         return run_quality_checks(self)
 
     # ---- lookups used by reports ---------------------------------------------------
+    def shared(self, key: tuple, build):
+        """A derived table computed once per model and key (a model's data never changes).
+
+        Report pages share such tables, for example the per-seller profile of a
+        period, which every visual of the scorecard page starts from.
+        """
+        memo = self.__dict__.setdefault("_shared", {})
+        if key not in memo:
+            memo[key] = build()
+        return memo[key]
+
     @cached_property
     def seller_ids(self) -> DataFrame:
         """Distinct known seller ids (the seller table may repeat a row)."""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyscore.functions.rates import ratio, year_month
+from supplyscore.functions.rates import ratio, sorted_small, year_month
 from supplyscore.operators.measures import (
     ITEM_MEASURE_COLUMNS,
     ORDER_MEASURE_COLUMNS,
@@ -97,8 +97,7 @@ def monthly_otd(model: Model, target: float | None = None) -> DataFrame:
         .join(cust, "year_month", "left")
         .join(supp, "year_month", "left")
         .select("year_month", "customer_otd", "supplier_otd", F.lit(target).cast("double").alias("target"))
-        .orderBy("year_month")
-    )
+    ).transform(lambda df: sorted_small(df, "year_month"))
 
 
 def monthly_revenue(model: Model) -> DataFrame:
@@ -110,8 +109,7 @@ def monthly_revenue(model: Model) -> DataFrame:
         .join(rev, "year_month", "left")
         .join(cnt, "year_month", "left")
         .select("year_month", "revenue", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
-        .orderBy("year_month")
-    )
+    ).transform(lambda df: sorted_small(df, "year_month"))
 
 
 def _with_customer_state(model: Model, orders: DataFrame) -> DataFrame:
@@ -150,8 +148,7 @@ def compare_periods(
     i = aggregate(items, ["revenue", "supplier_otd"], ["period"])
     names = model.spark.createDataFrame([(n, k) for k, (n, _, _) in enumerate(periods)], "period string, _pos int")
     return (
-        names.join(merge_by_key([o, i], ["period"]), "period", "left")
-        .orderBy("_pos")
+        sorted_small(names.join(merge_by_key([o, i], ["period"]), "period", "left"), "_pos")
         .select(
             "period",
             F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
@@ -196,8 +193,7 @@ def revenue_yoy_by_month(model: Model) -> DataFrame:
         .join(monthly, "month_start", "left")
         .join(prior, "month_start", "left")
         .select("year_month", "revenue", "revenue_py", ratio(change, F.col("revenue_py")).alias("revenue_yoy"))
-        .orderBy("year_month")
-    )
+    ).transform(lambda df: sorted_small(df, "year_month"))
 
 
 def rolling_otd_3m(model: Model, months: int = 3) -> DataFrame:
@@ -216,8 +212,7 @@ def rolling_otd_3m(model: Model, months: int = 3) -> DataFrame:
             F.coalesce("known_3m", F.lit(0)).cast("bigint").alias("known_3m"),
             ratio("on_time_3m", "known_3m").alias("customer_otd_3m"),
         )
-        .orderBy("year_month")
-    )
+    ).transform(lambda df: sorted_small(df, "year_month"))
 
 
 def complaint_lift(model: Model) -> DataFrame:
@@ -236,8 +231,7 @@ def lead_time_trend(model: Model) -> DataFrame:
             "year_month", "avg_lead_time", "avg_days_late", "customer_otd",
             F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         )
-        .orderBy("year_month")
-    )
+    ).transform(lambda df: sorted_small(df, "year_month"))
 
 
 def late_order_breakdown(model: Model) -> DataFrame:
@@ -273,8 +267,7 @@ def approx_active_suppliers_by_month(model: Model, relative_error: float = 0.01)
         _items(model)
         .groupBy(year_month("purchase_date").alias("year_month"))
         .agg(F.approx_count_distinct("seller_id", relative_error).cast("double").alias("active_suppliers"))
-        .orderBy("year_month")
-    )
+    ).transform(lambda df: sorted_small(df, "year_month"))
 
 
 def regional_role_view(model: Model, state: str = "PQ") -> DataFrame:
@@ -310,18 +303,17 @@ def kpi_targets(model: Model) -> DataFrame:
     """Each headline KPI against its threshold and whether it is met."""
     from supplyscore.operators.quality import dq_score
 
-    values = merge_by_key(
-        [
-            aggregate(_orders(model), ["customer_otd", "complaint_rate", "cancellation_rate"]),
-            aggregate(_items(model), ["supplier_otd", "avg_processing_days", "supplier_complaint_rate"]),
-            dq_score(model.dq_checks).select("score"),
-        ],
-        [],
-    )
-    names = [k for k, _, _ in model.settings.kpi_targets]
-    source = {"dq_score": "score"}
-    wide = values.select(*[F.col(source.get(n, n)).cast("double").alias(n) for n in names])
-    long = wide.unpivot([], names, "kpi", "value")
+    wide = [
+        aggregate(_orders(model), ["customer_otd", "complaint_rate", "cancellation_rate"]),
+        aggregate(_items(model), ["supplier_otd", "avg_processing_days", "supplier_complaint_rate"]),
+        dq_score(model.dq_checks).select(F.col("score").alias("dq_score")),
+    ]
+    # Each one-row result becomes (kpi, value) rows; the union needs no merge step.
+    long = None
+    for frame in wide:
+        names = frame.columns
+        part = frame.select(*[F.col(n).cast("double").alias(n) for n in names]).unpivot([], names, "kpi", "value")
+        long = part if long is None else long.unionByName(part)
     targets = model.spark.createDataFrame(
         [(k, float(t), d, i) for i, (k, t, d) in enumerate(model.settings.kpi_targets)],
         "kpi string, target double, direction string, _pos int",
@@ -332,7 +324,6 @@ def kpi_targets(model: Model) -> DataFrame:
         .otherwise(F.col("value") <= F.col("target"))
     )
     return (
-        targets.join(long, "kpi", "left")
-        .orderBy("_pos")
+        sorted_small(targets.join(long, "kpi", "left"), "_pos")
         .select("kpi", "value", "target", "direction", met.alias("met"))
     )

@@ -39,21 +39,38 @@ def period_items(model: Model, start: dt.date | None = None, end: dt.date | None
 
 def supplier_revenue_abc(model: Model, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Every member ranked by revenue over the period and classified A, B or C."""
-    members = seller_members(period_items(model, start, end), model.seller_places.select("seller_id"))
-    ranked = classify_revenue(members, settings=model.settings)
+    ranked = seller_profile(model, start, end)
     return ranked.select("seller_id", "order_items", "revenue", "revenue_rank", "cumulative_share", "abc_class")
 
 
-def seller_profile(
-    model: Model, start: dt.date | None = None, end: dt.date | None = None, totals: Sequence[str] = ()
-) -> DataFrame:
+# Member columns whose grand totals the profile carries (as `<c>_total`).
+PROFILE_TOTALS = ("late_handovers", "order_items", "active")
+
+
+def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """All members with place, sums, rates, rank, share, class and traffic light.
 
-    `totals` adds grand totals of further member columns (as `<c>_total`).
+    Computed once per model and period: the scorecard and delivery pages'
+    visuals all start from it. Grand totals of revenue, late handovers and items
+    ride along, and so does a ranking by late handovers (`_lcum` tie-inclusive
+    running total, `_lpos` position with ties by seller id, `_ltotal`).
     """
-    members = seller_members(period_items(model, start, end), model.seller_places)
-    ranked = classify_revenue(members, settings=model.settings, totals=totals)
-    return with_seller_rates(ranked, model.settings)
+    a, b = _period(model, start, end)
+
+    def build() -> DataFrame:
+        members = seller_members(period_items(model, a, b), model.seller_places)
+        members = members.withColumn("active", (F.col("order_items") > 0).cast("bigint"))
+        ranked = classify_revenue(members, settings=model.settings, totals=PROFILE_TOTALS)
+        rated = with_seller_rates(ranked, model.settings)
+        # Second ranking, by late handovers; ties by seller id with the unknown member last.
+        # Its input re-reads the checkpointed members, so the fact is still scanned once;
+        # the finished profile is checkpointed too, as every visual of the pages reads it.
+        profile = descending_totals(
+            rated, "late_handovers", tiebreak=[F.col("seller_id").asc_nulls_last()], prefix="_l", materialize=False
+        )
+        return profile.checkpoint(eager=True)
+
+    return model.shared(("seller_profile", a, b), build)
 
 
 def supplier_scorecard(model: Model, min_items: int | None = None) -> DataFrame:
@@ -146,7 +163,7 @@ def critical_suppliers(model: Model, classes: Sequence[str] | None = None) -> Da
     come out of the bounded bucket table of the revenue ranking, not a global window.
     """
     classes = ("A",) if classes is None else tuple(classes)
-    prof = seller_profile(model, totals=["late_handovers"])
+    prof = seller_profile(model)
     floor = model.settings.min_items
     picked = prof.where(
         F.col("seller_id").isNotNull()
@@ -164,41 +181,36 @@ def critical_suppliers(model: Model, classes: Sequence[str] | None = None) -> Da
     ).orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc())
 
 
-def _late_members(model: Model) -> DataFrame:
-    """Members of the analysis period (unknown sellers as one) with their late handovers."""
-    members = seller_members(period_items(model), model.seller_places.select("seller_id"))
-    return members.select("seller_id", "order_items", "late_handovers")
-
-
 def late_handover_pareto(model: Model, n: int = 50) -> DataFrame:
     """The n members with most late handovers and the cumulative share they cause.
 
     Shares are computed over every member before the top-n cut; the cut itself is a
     distributed top-k (each task keeps n rows), and only n rows are numbered.
     """
-    members = _late_members(model).where(F.col("late_handovers") > 0)
-    ranked = descending_totals(members, "late_handovers", prefix="_p")
-    top = ranked.orderBy(F.col("late_handovers").desc(), F.col("seller_id").asc_nulls_last()).limit(n)
+    ranked = seller_profile(model).where(F.col("late_handovers") > 0)
+    top = ranked.orderBy(F.col("_lpos")).limit(n)
     numbered = Window.orderBy(F.col("late_handovers").desc(), F.col("seller_id").asc_nulls_last())
     return top.select(
         F.row_number().over(numbered).cast("int").alias("position"),
         "seller_id",
         "late_handovers",
-        ratio(F.col("_pcum"), F.col("_ptotal")).alias("cumulative_share"),
+        ratio(F.col("_lcum"), F.col("_ltotal")).alias("cumulative_share"),
     )
 
 
 def late_handover_concentration(model: Model, fraction: float = 0.10) -> DataFrame:
-    """Share of all late handovers caused by the worst `fraction` of active members."""
-    active = _late_members(model).where(F.col("order_items") > 0)
-    ranked = descending_totals(
-        active, "late_handovers", tiebreak=[F.col("seller_id").asc_nulls_last()], prefix="_c"
-    )
-    top_k = F.ceil(F.col("_cmembers") * F.lit(fraction)).cast("bigint")
-    summary = ranked.agg(
-        F.max("_cmembers").alias("active_sellers"),
+    """Share of all late handovers caused by the worst `fraction` of active members.
+
+    Positions rank members with late handovers first (ties by seller id); members
+    without any add 0 wherever they stand, so positions over all members give the
+    same sums as positions over active members only.
+    """
+    prof = seller_profile(model)
+    top_k = F.ceil(F.col("active_total") * F.lit(fraction)).cast("bigint")
+    summary = prof.agg(
+        F.max("active_total").alias("active_sellers"),
         F.max(top_k).alias("top_k"),
-        F.sum(F.when(F.col("_cpos") <= top_k, F.col("late_handovers"))).alias("late_top"),
+        F.sum(F.when(F.col("_lpos") <= top_k, F.col("late_handovers"))).alias("late_top"),
         F.sum("late_handovers").alias("late_total"),
     )
     return summary.select(
@@ -230,9 +242,8 @@ def late_handover_share_by_state(model: Model) -> DataFrame:
 
 def default_seller(model: Model) -> DataFrame:
     """One row: the known seller with most items in the analysis period, ties by smallest id."""
-    prof = seller_members(period_items(model), model.seller_places.select("seller_id"))
-    prof = prof.where(F.col("seller_id").isNotNull())
-    return prof.orderBy(F.col("order_items").desc(), F.col("seller_id").asc()).limit(1).select("seller_id")
+    known = seller_profile(model).where(F.col("seller_id").isNotNull())
+    return known.orderBy(F.col("order_items").desc(), F.col("seller_id").asc()).limit(1).select("seller_id")
 
 
 def _chosen(model: Model, seller_id: str | None) -> DataFrame:
@@ -242,13 +253,13 @@ def _chosen(model: Model, seller_id: str | None) -> DataFrame:
 
 
 def supplier_detail(model: Model, seller_id: str | None = None) -> DataFrame:
-    """Drill-through header of one seller: place, volume, revenue, punctuality and complaints."""
+    """Drill-through header of one seller: place, volume, revenue, punctuality and complaints.
+
+    Read from the period's seller profile, which holds every known seller, so a
+    seller without items still gets its row with counts 0.
+    """
     chosen = _chosen(model, seller_id)
-    items = period_items(model).join(F.broadcast(chosen), "seller_id", "left_semi")
-    sums = seller_members(items, chosen, include_idle=True).where(F.col("seller_id").isNotNull())
-    rated = with_seller_rates(sums, model.settings)
-    places = model.seller_places.select("seller_id", "city", "state")
-    return rated.join(places, "seller_id", "left").select(
+    return seller_profile(model).join(F.broadcast(chosen), "seller_id", "left_semi").select(
         "seller_id", "city", "state", "order_items", "revenue", "supplier_otd", "late_handovers",
         "avg_processing_days", "supplier_complaint_rate",
     )
