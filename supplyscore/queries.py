@@ -273,3 +273,11 @@ def abc_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_filtered_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.state_filtered_abc(_model(spark, data_dir))
+
+
+# ---- complaint risk ----------------------------------------------------------------------
+def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from supplyscore.operators.risk_model import complaint_risk_model as fit_and_report
+
+    model = _model(spark, data_dir)
+    return fit_and_report(model.fact_orders, model.fact_order_items)
