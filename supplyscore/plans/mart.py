@@ -8,6 +8,8 @@ forces a recomputation from raw text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,25 @@ MART_TABLES = (
 
 FACTS = ("fact_orders", "fact_order_items")
 
+# Independent table writes run as concurrent Spark jobs, so small tables fill the
+# slots that a large table's last tasks leave idle.
+WRITE_THREADS = 4
+
+
+def write_tables(jobs: list[tuple[str, DataFrame, str, list[str] | None]]) -> dict[str, int]:
+    """Write (name, frame, path, partition columns) jobs concurrently; rows per name."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {
+            name: pool.submit(write_table, df, path, partition_by=parts) for name, df, path, parts in jobs
+        }
+        return {name: f.result() for name, f in futures.items()}
+
 
 def build_clean_tables(model: Model, out_root: str) -> DataFrame:
     """Write the six clean tables below `out_root`; return rows stored per table."""
     out_root = out_root.rstrip("/")
-    rows = [(name, write_table(getattr(model, name), f"{out_root}/{name}")) for name in CLEAN_TABLES]
-    return counts_frame(model.spark, rows, "table_name string, rows bigint")
+    written = write_tables([(n, getattr(model, n), f"{out_root}/{n}", None) for n in CLEAN_TABLES])
+    return counts_frame(model.spark, [(n, written[n]) for n in CLEAN_TABLES], "table_name string, rows bigint")
 
 
 def mart_frames(model: Model, stage_root: str) -> dict[str, DataFrame]:
@@ -64,8 +79,8 @@ def build_star_schema(model: Model, out_root: str) -> DataFrame:
     """Write dimensions, calendar, both facts and the check table; return rows per table."""
     out_root = out_root.rstrip("/")
     frames = mart_frames(model, f"{out_root}/_stage")
-    rows = [(name, write_table(frames[name], f"{out_root}/{name}")) for name in MART_TABLES]
-    return counts_frame(model.spark, rows, "table_name string, rows bigint")
+    written = write_tables([(n, frames[n], f"{out_root}/{n}", None) for n in MART_TABLES])
+    return counts_frame(model.spark, [(n, written[n]) for n in MART_TABLES], "table_name string, rows bigint")
 
 
 def with_purchase_year(fact: DataFrame) -> DataFrame:
@@ -80,11 +95,11 @@ def refresh_mart_snapshot(model: Model, out_root: str) -> DataFrame:
     """
     out_root = out_root.rstrip("/")
     frames = mart_frames(model, f"{out_root}/_stage")
-    for name in MART_TABLES:
-        if name in FACTS:
-            write_table(with_purchase_year(frames[name]), f"{out_root}/{name}", partition_by=["purchase_year"])
-        else:
-            write_table(frames[name], f"{out_root}/{name}")
+    write_tables([
+        (n, with_purchase_year(frames[n]), f"{out_root}/{n}", ["purchase_year"]) if n in FACTS
+        else (n, frames[n], f"{out_root}/{n}", None)
+        for n in MART_TABLES
+    ])
     return snapshot_counts(model.spark, out_root)
 
 
