@@ -87,14 +87,22 @@ def complaint_risk_model(fact_orders: DataFrame, fact_items: DataFrame, percent_
     the standardised coefficient of each feature and the intercept.
     """
     model, train, test = fit_complaint_model(fact_orders, fact_items, percent_held_out)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    scaler, lr = model.stages[1], model.stages[-1]
+    # Score with a column expression from the fitted numbers (seven weights): it stays in
+    # generated code and does not ship the fitted model object to the executors.
+    score = F.lit(float(lr.intercept))
+    for name, w, mean, std in zip(FEATURES, lr.coefficients.toArray(), scaler.mean.toArray(), scaler.std.toArray()):
+        if std > 0:
+            score = score + F.lit(float(w / std)) * (F.col(name) - F.lit(float(mean)))
+    scored = test.select("label", score.alias("score"))
+    auc = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="score", metricName="areaUnderROC"
+    ).evaluate(scored)
     quality = scored.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(((F.col("score") > 0).cast("double") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("base_rate"),
         F.count(F.lit(1)).cast("double").alias("held_out_orders"),
     ).collect()[0]
-    lr = model.stages[-1]
     spark = fact_orders.sparkSession
     rows = [
         ("metric", "held_out_auc", float(auc)),
