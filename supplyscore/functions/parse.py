@@ -61,3 +61,23 @@ def parse_number(c: str | Column) -> Column:
     """A plain decimal number (optional sign, digits, optional fraction) as a double."""
     txt = F.trim(_col(c))
     return F.when(txt.rlike(NUMBER_SHAPE), txt.try_cast("double"))
+
+
+# Conversion of each clean type from raw text.
+CONVERSIONS = {
+    "timestamp": parse_time,
+    "date": parse_date_prefix,
+    "int": parse_int,
+    "int_trimmed": lambda c: parse_int(c, trim=True),
+    "money": parse_money,
+    "number": parse_number,
+}
+
+
+def cast_columns(df, types: dict[str, str]):
+    """Convert the named text columns by their clean type; other columns pass through.
+
+    Types are 'timestamp', 'date', 'int', 'int_trimmed', 'money' and 'number'. A
+    value that fails becomes NULL and its row stays.
+    """
+    return df.select(*[CONVERSIONS[types[c]](c).alias(c) if c in types else F.col(c) for c in df.columns])

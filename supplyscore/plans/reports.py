@@ -276,12 +276,12 @@ def regional_role_view(model: Model, state: str = "PQ") -> DataFrame:
     The restriction narrows customers first and both facts through them, so every
     total in the view obeys it.
     """
-    allowed = model.customer_states.where(F.col("state") == F.lit(state)).select("customer_id")
-    orders = _orders(model).join(allowed, "customer_id", "left_semi")
-    items = _items(model).join(allowed, "customer_id", "left_semi")
+    from supplyscore.operators.slicing import restrict_rows
+
+    view = restrict_rows(model, F.col("state") == F.lit(state))
     row = merge_by_key(
-        [aggregate(orders, ["orders", "customer_otd", "complaint_rate"]),
-         aggregate(items, ["revenue", "supplier_otd"])],
+        [aggregate(_orders(view), ["orders", "customer_otd", "complaint_rate"]),
+         aggregate(_items(view), ["revenue", "supplier_otd"])],
         [],
     )
     return row.select("orders", "revenue", "customer_otd", "supplier_otd", "complaint_rate")
@@ -289,11 +289,12 @@ def regional_role_view(model: Model, state: str = "PQ") -> DataFrame:
 
 def seller_state_slice(model: Model, state: str = "PQ") -> DataFrame:
     """Headline figures under a seller-state filter: it narrows items, not orders."""
-    ids = model.seller_places.where(F.col("state") == F.lit(state)).select("seller_id")
-    items = _items(model).join(ids, "seller_id", "left_semi")
+    from supplyscore.operators.slicing import slice_model
+
+    sliced = slice_model(model, sellers=F.col("state") == F.lit(state))
     row = merge_by_key(
-        [aggregate(_orders(model), ["orders", "customer_otd"]),
-         aggregate(items, ["order_items", "revenue", "supplier_otd"])],
+        [aggregate(_orders(sliced), ["orders", "customer_otd"]),
+         aggregate(_items(sliced), ["order_items", "revenue", "supplier_otd"])],
         [],
     )
     return row.select("orders", "customer_otd", "order_items", "revenue", "supplier_otd")
