@@ -42,7 +42,6 @@ def descending_totals(
     df: DataFrame,
     value: str,
     partition: Sequence[str] = (),
-    tiebreak: Sequence[Column] = (),
     prefix: str = "_",
     totals: Sequence[str] = (),
     materialize: bool = True,
@@ -51,39 +50,40 @@ def descending_totals(
 
     Adds `{prefix}cum`: the sum of `value` over rows whose value is at least this
     row's (ties included); `{prefix}dense`: dense rank by falling value;
-    `{prefix}total` and `{prefix}members`: sum and row count of the partition;
-    `{prefix}total_<c>` for every column in `totals`; and, when `tiebreak` is
-    given, `{prefix}pos`: the 1-based row position ordered by value descending and
-    then the tie-breakers. `value` must not be NULL.
-
-    With `materialize` the input rows (one per ranked member, typically an
-    aggregate of a fact) are checkpointed once to the session's checkpoint folder,
-    so the fact behind them is scanned once although two passes read them. The
-    rows are shuffled once, by (partition, bucket). Windows run inside each
-    bucket; the per-bucket summary is aggregated on that same partitioning, so
-    it needs no exchange, and its offsets come back through a broadcast.
+    `{prefix}before`: rows with a strictly greater value; `{prefix}ties`: rows
+    sharing this row's value; `{prefix}total` and `{prefix}members`: sum and row
+    count of the partition; and `{prefix}total_<c>` for every column in `totals`.
+    `value` must not be NULL.
+
+    Rows are first combined per distinct value (map-side, so a value shared by a
+    third of all rows becomes one row), windows run over distinct values inside
+    each value bucket, the per-bucket offsets (a bounded table) are broadcast,
+    and the figures are joined back to the rows by value. With `materialize` the
+    input rows, typically an aggregate of a fact, are checkpointed first, so the
+    fact behind them is scanned once although two passes read them.
     """
     part = list(partition)
-    b = f"{prefix}bucket"
-    bucketed = df.withColumn(b, value_bucket(F.col(value)))
     if materialize:
-        # Both passes below read the rows; a reliable checkpoint computes them once.
-        bucketed = bucketed.checkpoint(eager=True)
+        df = df.checkpoint(eager=True)
+    b = f"{prefix}bucket"
+    per_value = df.groupBy(*part, value).agg(
+        F.sum(value).alias(f"{prefix}vsum"),
+        F.count(F.lit(1)).alias(f"{prefix}ties"),
+        *[F.sum(c).alias(f"{prefix}v_{c}") for c in totals],
+    ).withColumn(b, value_bucket(F.col(value)))
     in_bucket = Window.partitionBy(*part, b).orderBy(F.col(value).desc())
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local_cols = [
-        F.sum(value).over(running).alias(f"{prefix}lcum"),
-        F.dense_rank().over(in_bucket).alias(f"{prefix}ldense"),
-    ]
-    if tiebreak:
-        ordered = Window.partitionBy(*part, b).orderBy(F.col(value).desc(), *tiebreak)
-        local_cols.append(F.row_number().over(ordered).alias(f"{prefix}lpos"))
-    local = bucketed.select("*", *local_cols)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = per_value.select(
+        "*",
+        F.sum(f"{prefix}vsum").over(upto).alias(f"{prefix}lcum"),
+        F.row_number().over(in_bucket).alias(f"{prefix}ldense"),
+        (F.sum(f"{prefix}ties").over(upto) - F.col(f"{prefix}ties")).alias(f"{prefix}lbefore"),
+    )
     per_bucket = local.groupBy(*part, b).agg(
-        F.sum(value).alias(f"{prefix}bsum"),
-        F.count(F.lit(1)).alias(f"{prefix}bn"),
-        F.max(f"{prefix}ldense").alias(f"{prefix}bdistinct"),
-        *[F.sum(c).alias(f"{prefix}b_{c}") for c in totals],
+        F.sum(f"{prefix}vsum").alias(f"{prefix}bsum"),
+        F.count(F.lit(1)).alias(f"{prefix}bdistinct"),
+        F.sum(f"{prefix}ties").alias(f"{prefix}bn"),
+        *[F.sum(f"{prefix}v_{c}").alias(f"{prefix}b_{c}") for c in totals],
     )
     above = Window.partitionBy(*part).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*part)
@@ -98,16 +98,35 @@ def descending_totals(
         *[F.sum(f"{prefix}b_{c}").over(whole).alias(f"{prefix}total_{c}") for c in totals],
     )
     # At most ~1,100 buckets per ranking group: a size bound that does not grow with rows.
-    joined = local.join(F.broadcast(offsets), [*part, b], "inner")
-    out = joined.withColumn(f"{prefix}cum", F.col(f"{prefix}off_sum") + F.col(f"{prefix}lcum")).withColumn(
-        f"{prefix}dense", (F.col(f"{prefix}off_dense") + F.col(f"{prefix}ldense")).cast("int")
-    )
-    if tiebreak:
-        out = out.withColumn(f"{prefix}pos", F.col(f"{prefix}off_pos") + F.col(f"{prefix}lpos"))
-    return out.drop(
-        b, f"{prefix}off_sum", f"{prefix}off_dense", f"{prefix}off_pos",
-        f"{prefix}lcum", f"{prefix}ldense", f"{prefix}lpos",
+    figures = local.join(F.broadcast(offsets), [*part, b], "inner").select(
+        *part,
+        value,
+        (F.col(f"{prefix}off_sum") + F.col(f"{prefix}lcum")).alias(f"{prefix}cum"),
+        (F.col(f"{prefix}off_dense") + F.col(f"{prefix}ldense")).cast("int").alias(f"{prefix}dense"),
+        (F.col(f"{prefix}off_pos") + F.col(f"{prefix}lbefore")).alias(f"{prefix}before"),
+        f"{prefix}ties",
+        f"{prefix}total",
+        f"{prefix}members",
+        *[f"{prefix}total_{c}" for c in totals],
     )
+    return df.join(figures, [*part, value], "inner")
+
+
+def top_k_sum(ranked: DataFrame, value: str, k: Column, prefix: str = "_") -> Column:
+    """Aggregate: the sum of `value` over the first k rows of the descending order.
+
+    Within a tie group every row has the same value, so which tied rows a
+    tie-breaker would pick does not change the sum: each group adds its value
+    times the number of its rows that fall within the first k. Use on the rows
+    of one distinct value each (see `distinct_values`).
+    """
+    taken = F.least(F.greatest(k - F.col(f"{prefix}before"), F.lit(0)), F.col(f"{prefix}ties"))
+    return F.sum(F.col(value) * taken)
+
+
+def distinct_values(ranked: DataFrame, value: str, extra: Sequence[str] = (), prefix: str = "_") -> DataFrame:
+    """One row per distinct value of a ranked table, with its group figures."""
+    return ranked.select(value, f"{prefix}before", f"{prefix}ties", *extra).dropDuplicates([value])
 
 
 def share_at_most(cum: Column, total: Column, pct: int) -> Column:

@@ -19,7 +19,9 @@ from supplyscore.operators.measures import in_period
 from supplyscore.operators.ranking import (
     classify_revenue,
     descending_totals,
+    distinct_values,
     seller_members,
+    top_k_sum,
     with_seller_rates,
 )
 from supplyscore.plans.model import Model
@@ -53,7 +55,8 @@ def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | No
     Computed once per model and period: the scorecard and delivery pages'
     visuals all start from it. Grand totals of revenue, late handovers and items
     ride along, and so does a ranking by late handovers (`_lcum` tie-inclusive
-    running total, `_lpos` position with ties by seller id, `_ltotal`).
+    running total, `_lbefore` members with more, `_lties` members with as many,
+    `_ltotal`).
     """
     a, b = _period(model, start, end)
 
@@ -62,12 +65,10 @@ def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | No
         members = members.withColumn("active", (F.col("order_items") > 0).cast("bigint"))
         ranked = classify_revenue(members, settings=model.settings, totals=PROFILE_TOTALS)
         rated = with_seller_rates(ranked, model.settings)
-        # Second ranking, by late handovers; ties by seller id with the unknown member last.
-        # Its input re-reads the checkpointed members, so the fact is still scanned once;
-        # the finished profile is checkpointed too, as every visual of the pages reads it.
-        profile = descending_totals(
-            rated, "late_handovers", tiebreak=[F.col("seller_id").asc_nulls_last()], prefix="_l", materialize=False
-        )
+        # Second ranking, by late handovers. Its input re-reads the checkpointed members,
+        # so the fact is still scanned once; the finished profile is checkpointed too, as
+        # every visual of the pages reads it.
+        profile = descending_totals(rated, "late_handovers", prefix="_l", materialize=False)
         return profile.checkpoint(eager=True)
 
     return model.shared(("seller_profile", a, b), build)
@@ -188,7 +189,7 @@ def late_handover_pareto(model: Model, n: int = 50) -> DataFrame:
     distributed top-k (each task keeps n rows), and only n rows are numbered.
     """
     ranked = seller_profile(model).where(F.col("late_handovers") > 0)
-    top = ranked.orderBy(F.col("_lpos")).limit(n)
+    top = ranked.orderBy(F.col("late_handovers").desc(), F.col("seller_id").asc_nulls_last()).limit(n)
     numbered = Window.orderBy(F.col("late_handovers").desc(), F.col("seller_id").asc_nulls_last())
     return top.select(
         F.row_number().over(numbered).cast("int").alias("position"),
@@ -201,17 +202,19 @@ def late_handover_pareto(model: Model, n: int = 50) -> DataFrame:
 def late_handover_concentration(model: Model, fraction: float = 0.10) -> DataFrame:
     """Share of all late handovers caused by the worst `fraction` of active members.
 
-    Positions rank members with late handovers first (ties by seller id); members
-    without any add 0 wherever they stand, so positions over all members give the
-    same sums as positions over active members only.
+    The top k members (ties by seller id) are summed from the distinct values of
+    the late-handover ranking: tied members carry the same count, so the
+    tie-breaker never changes the sum. Members without late handovers add 0
+    wherever they stand.
     """
     prof = seller_profile(model)
+    groups = distinct_values(prof, "late_handovers", ["active_total", "late_handovers_total"], prefix="_l")
     top_k = F.ceil(F.col("active_total") * F.lit(fraction)).cast("bigint")
-    summary = prof.agg(
+    summary = groups.agg(
         F.max("active_total").alias("active_sellers"),
         F.max(top_k).alias("top_k"),
-        F.sum(F.when(F.col("_lpos") <= top_k, F.col("late_handovers"))).alias("late_top"),
-        F.sum("late_handovers").alias("late_total"),
+        top_k_sum(groups, "late_handovers", top_k, prefix="_l").alias("late_top"),
+        F.max("late_handovers_total").alias("late_total"),
     )
     return summary.select(
         F.coalesce("active_sellers", F.lit(0)).cast("bigint").alias("active_sellers"),

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from supplyscore.operators.ranking import descending_totals, share_at_most
+from supplyscore.operators.ranking import descending_totals, distinct_values, share_at_most, top_k_sum
 
 
-def brute(rows, tiebreak):
+def brute(rows):
     out = {}
     for key, part, v in rows:
         peers = [r for r in rows if r[1] == part]
         cum = sum(x for _, _, x in peers if x >= v)
         dense = len({x for _, _, x in peers if x > v}) + 1
-        order = sorted(peers, key=lambda r: (-r[2], r[0]))
-        pos = [r[0] for r in order].index(key) + 1
-        out[key] = (cum, dense, pos if tiebreak else None, sum(x for _, _, x in peers), len(peers))
+        before = sum(1 for _, _, x in peers if x > v)
+        ties = sum(1 for _, _, x in peers if x == v)
+        out[key] = (cum, dense, before, ties, sum(x for _, _, x in peers), len(peers))
     return out
 
 
@@ -30,9 +31,32 @@ def test_matches_brute_force(spark):
         v = rnd.choice(pool) if i % 3 == 0 else Decimal(rnd.randint(-20000, 2000000)) / 100
         rows.append((f"k{i:04d}", f"g{i % 3}", v))
     df = spark.createDataFrame(rows, "key string, part string, v decimal(22,2)")
-    got = descending_totals(df, "v", ["part"], tiebreak=[F.col("key").asc()], prefix="_t")
-    result = {r["key"]: (r["_tcum"], r["_tdense"], r["_tpos"], r["_ttotal"], r["_tmembers"]) for r in got.collect()}
-    assert result == brute(rows, tiebreak=True)
+    got = descending_totals(df, "v", ["part"], prefix="_t")
+    result = {
+        r["key"]: (r["_tcum"], r["_tdense"], r["_tbefore"], r["_tties"], r["_ttotal"], r["_tmembers"])
+        for r in got.collect()
+    }
+    assert result == brute(rows)
+
+
+def test_one_value_held_by_most_rows(spark):
+    rows = [(f"k{i}", "all", 0 if i % 4 else i) for i in range(200)]
+    df = spark.createDataFrame(rows, "key string, part string, v bigint")
+    got = {r["key"]: (r["_cum"], r["_dense"], r["_before"], r["_ties"], r["_total"], r["_members"])
+           for r in descending_totals(df, "v", ["part"]).collect()}
+    assert got == brute(rows)
+
+
+def test_top_k_sum_ignores_how_ties_are_broken(spark):
+    rnd = random.Random(11)
+    values = [rnd.choice([0, 0, 0, 1, 2, 2, 5, 9]) for _ in range(97)]
+    df = spark.createDataFrame([(f"s{i:03d}", v) for i, v in enumerate(values)], "seller_id string, v bigint")
+    ranked = descending_totals(df, "v")
+    groups = distinct_values(ranked, "v")
+    for fraction in (0.0, 0.1, 0.33, 0.5, 1.0):
+        k = math.ceil(len(values) * fraction)
+        got = groups.agg(top_k_sum(groups, "v", F.lit(k))).collect()[0][0] or 0
+        assert got == sum(sorted(values, reverse=True)[:k]), fraction
 
 
 def test_unpartitioned_and_repartitioned_agree(spark):
@@ -41,7 +65,7 @@ def test_unpartitioned_and_repartitioned_agree(spark):
     a = descending_totals(df, "v").select("key", "_cum", "_dense").collect()
     b = descending_totals(df.repartition(13), "v").select("key", "_cum", "_dense").collect()
     assert sorted(a) == sorted(b)
-    expect = brute(rows, tiebreak=False)
+    expect = brute(rows)
     assert {r["key"]: (r["_cum"], r["_dense"]) for r in a} == {k: v[:2] for k, v in expect.items()}
 
 
