@@ -146,9 +146,13 @@ def compare_periods(
     items = in_period(model.fact_order_items, lo, hi).select(_period_label(periods).alias("period"), "*")
     o = aggregate(orders, ["orders", "customer_otd"], ["period"])
     i = aggregate(items, ["revenue", "supplier_otd"], ["period"])
-    names = model.spark.createDataFrame([(n, k) for k, (n, _, _) in enumerate(periods)], "period string, _pos int")
+    # One row per named range, so a range without rows still appears.
+    ids = model.spark.range(len(periods))
+    names = ids.select(_by_name(F.col("id"), {k: n for k, (n, _, _) in enumerate(periods)}).alias("period"))
+    position = _by_name(F.col("period"), {n: k for k, (n, _, _) in enumerate(periods)})
+    merged = merge_by_key([names, o, i], ["period"]).withColumn("_pos", position)
     return (
-        sorted_small(names.join(merge_by_key([o, i], ["period"]), "period", "left"), "_pos")
+        sorted_small(merged, "_pos")
         .select(
             "period",
             F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
@@ -300,6 +304,14 @@ def seller_state_slice(model: Model, state: str = "PQ") -> DataFrame:
     return row.select("orders", "customer_otd", "order_items", "revenue", "supplier_otd")
 
 
+def _by_name(name: F.Column, values: dict) -> F.Column:
+    """A CASE expression mapping each name to its value (NULL for other names)."""
+    expr = None
+    for key, val in values.items():
+        expr = F.when(name == key, F.lit(val)) if expr is None else expr.when(name == key, F.lit(val))
+    return expr
+
+
 def kpi_targets(model: Model) -> DataFrame:
     """Each headline KPI against its threshold and whether it is met."""
     from supplyscore.operators.quality import dq_score
@@ -315,16 +327,17 @@ def kpi_targets(model: Model) -> DataFrame:
         names = frame.columns
         part = frame.select(*[F.col(n).cast("double").alias(n) for n in names]).unpivot([], names, "kpi", "value")
         long = part if long is None else long.unionByName(part)
-    targets = model.spark.createDataFrame(
-        [(k, float(t), d, i) for i, (k, t, d) in enumerate(model.settings.kpi_targets)],
-        "kpi string, target double, direction string, _pos int",
+    kpi = F.col("kpi")
+    targets = model.settings.kpi_targets
+    target = _by_name(kpi, {k: float(t) for k, t, _ in targets}).cast("double")
+    direction = _by_name(kpi, {k: d for k, _, d in targets})
+    position = _by_name(kpi, {k: i for i, (k, _, _) in enumerate(targets)})
+    rows = long.where(kpi.isin(*[k for k, _, _ in targets])).select(
+        "kpi", "value", target.alias("target"), direction.alias("direction"), position.alias("_pos")
     )
     met = (
         F.when(F.col("value").isNull(), F.lit(None).cast("boolean"))
         .when(F.col("direction") == "min", F.col("value") >= F.col("target"))
         .otherwise(F.col("value") <= F.col("target"))
     )
-    return (
-        sorted_small(targets.join(long, "kpi", "left"), "_pos")
-        .select("kpi", "value", "target", "direction", met.alias("met"))
-    )
+    return sorted_small(rows, "_pos").select("kpi", "value", "target", "direction", met.alias("met"))
