@@ -341,3 +341,42 @@ def kpi_targets(model: Model) -> DataFrame:
         .otherwise(F.col("value") <= F.col("target"))
     )
     return sorted_small(rows, "_pos").select("kpi", "value", "target", "direction", met.alias("met"))
+
+
+# Delay bands of delivered orders, as (label, lowest days late, highest days late).
+DELAY_BANDS: tuple[tuple[str, int | None, int | None], ...] = (
+    ("early", None, -1),
+    ("on the day", 0, 0),
+    ("1-3 days late", 1, 3),
+    ("4-7 days late", 4, 7),
+    ("8-14 days late", 8, 14),
+    ("15+ days late", 15, None),
+)
+
+
+def _delay_band(days: F.Column) -> F.Column:
+    expr = None
+    for label, lo, hi in DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def complaint_rate_by_delay(model: Model) -> DataFrame:
+    """Complaint rate of reviewed orders per delivery delay band over the analysis period.
+
+    Shows how the share of 1-2 star reviews grows with the days a delivery is
+    late; orders without a delivery or promised date form the band NULL.
+    """
+    orders = _orders(model).select(_delay_band(F.col("days_late")).alias("delay_band"), "is_complaint")
+    per_band = orders.groupBy("delay_band").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("is_complaint").alias("reviewed_orders"),
+        F.avg("is_complaint").alias("complaint_rate"),
+    )
+    position = _by_name(F.col("delay_band"), {label: i for i, (label, _, _) in enumerate(DELAY_BANDS)})
+    return sorted_small(per_band.withColumn("_pos", position), F.col("_pos").asc_nulls_last()).drop("_pos")

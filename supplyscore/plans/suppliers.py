@@ -350,3 +350,30 @@ def state_filtered_abc(model: Model, state: str = "PQ") -> DataFrame:
     return ranked.select(
         "seller_id", "revenue", "revenue_rank", "cumulative_share", "abc_class"
     ).orderBy(F.col("revenue_rank"), F.col("seller_id"))
+
+
+def late_handover_by_category(model: Model) -> DataFrame:
+    """Late handovers per product category and their share of all late handovers of the period.
+
+    Separates category effects from seller effects; items of unknown products form
+    the category NULL. Largest first, ties by category.
+    """
+    per_product = period_items(model).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("order_items"),
+        F.count_if(F.col("handover_on_time") == 0).alias("late_handovers"),
+        F.count(F.col("handover_on_time")).alias("known_handovers"),
+    )
+    per_category = per_product.join(model.product_categories, "product_id", "left").groupBy("category").agg(
+        F.sum("order_items").alias("order_items"),
+        F.sum("late_handovers").alias("late_handovers"),
+        F.sum("known_handovers").alias("known_handovers"),
+    )
+    # One row per category: a small table, so the total is a window over it.
+    everything = Window.partitionBy()
+    return per_category.select(
+        "category",
+        F.col("order_items").cast("bigint").alias("order_items"),
+        F.col("late_handovers").cast("bigint").alias("late_handovers"),
+        ratio(F.col("late_handovers"), F.col("known_handovers")).alias("late_rate"),
+        ratio(F.col("late_handovers"), F.sum("late_handovers").over(everything)).alias("share"),
+    ).orderBy(F.col("late_handovers").desc(), F.col("category").asc_nulls_first())

@@ -208,6 +208,10 @@ def seller_state_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_state_slice(_model(spark, data_dir))
 
 
+def complaint_rate_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.complaint_rate_by_delay(_model(spark, data_dir))
+
+
 # ---- suppliers ---------------------------------------------------------------------------
 def supplier_revenue_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_revenue_abc(_model(spark, data_dir))
@@ -275,6 +279,10 @@ def state_filtered_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.state_filtered_abc(_model(spark, data_dir))
 
 
+def late_handover_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suppliers.late_handover_by_category(_model(spark, data_dir))
+
+
 # ---- complaint risk ----------------------------------------------------------------------
 def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from supplyscore.operators.risk_model import complaint_risk_model as fit_and_report

@@ -13,6 +13,7 @@ ORDERED = {
     "order_status_counts", "monthly_otd", "monthly_revenue", "worst_regions", "compare_periods",
     "supplier_scorecard", "critical_suppliers", "late_handover_pareto", "supplier_monthly",
     "revenue_yoy_by_month", "rolling_otd_3m", "lead_time_trend", "run_quality_checks",
+    "complaint_rate_by_delay", "late_handover_by_category",
 }
 # Order among ties is open in these: compare as sets.
 TIES_OPEN = {"order_status_counts", "worst_regions", "category_performance", "supplier_categories"}
