@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyscore.functions.rates import first_value, ratio
+from supplyscore.settings import DEFAULT
 
 ORDERS = "orders"
 ITEMS = "items"
@@ -91,6 +92,9 @@ ITEM_MEASURES: dict[str, Measure] = {
                 "Mean seller processing days, weighted by item"),
         Measure("supplier_complaint_rate", ITEMS, lambda: F.avg("is_complaint"),
                 "Complaint items over reviewed items"),
+        Measure("is_relevant", ITEMS,
+                lambda: (F.count(F.lit(1)) >= F.lit(DEFAULT.min_items)).cast("int"),
+                "1 when the slice holds at least the relevance floor of items, else 0"),
         Measure("canceled_items", ITEMS,
                 lambda: F.count_if(F.col("order_status").isin("canceled", "unavailable")),
                 "Items of canceled or unavailable orders"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from supplyscore.functions.rates import ratio
 from supplyscore.operators.measures import in_period
 from supplyscore.settings import DEFAULT, Settings
+from supplyscore.sources.storage import reliable_checkpoint
 
 # Quarter-octave buckets: 4 buckets per doubling of the value.
 _BUCKETS_PER_OCTAVE = 4
@@ -64,7 +65,7 @@ def descending_totals(
     """
     part = list(partition)
     if materialize:
-        df = df.checkpoint(eager=True)
+        df = reliable_checkpoint(df)
     b = f"{prefix}bucket"
     per_value = df.groupBy(*part, value).agg(
         F.sum(value).alias(f"{prefix}vsum"),

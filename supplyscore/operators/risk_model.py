@@ -18,6 +18,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyscore.sources.storage import reliable_checkpoint
+
 FEATURES = (
     "is_late",
     "outcome_unknown",
@@ -66,7 +68,7 @@ def held_out(percent: int = 20) -> F.Column:
 def fit_complaint_model(fact_orders: DataFrame, fact_items: DataFrame, percent_held_out: int = 20):
     """Fit on the training orders; return (fitted pipeline, training rows, held-out rows)."""
     # Training passes over the rows many times: cut the lineage back to the facts once.
-    rows = order_features(fact_orders, fact_items).checkpoint(eager=True)
+    rows = reliable_checkpoint(order_features(fact_orders, fact_items))
     test_flag = held_out(percent_held_out)
     train, test = rows.where(~test_flag), rows.where(test_flag)
     pipeline = Pipeline(

@@ -25,6 +25,7 @@ from supplyscore.operators.ranking import (
     with_seller_rates,
 )
 from supplyscore.plans.model import Model
+from supplyscore.sources.storage import reliable_checkpoint
 
 OTD_SEGMENT_NAMES = {1: "Green", 2: "Amber", 3: "Red"}
 
@@ -69,7 +70,7 @@ def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | No
         # so the fact is still scanned once; the finished profile is checkpointed too, as
         # every visual of the pages reads it.
         profile = descending_totals(rated, "late_handovers", prefix="_l", materialize=False)
-        return profile.checkpoint(eager=True)
+        return reliable_checkpoint(profile)
 
     return model.shared(("seller_profile", a, b), build)
 

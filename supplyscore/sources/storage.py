@@ -28,6 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    The folder is the session's; a local one is made only when none is set.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job below the shared folder."""
     return f"{shared_dir(spark)}/supplyscore/{job}-{uuid.uuid4().hex[:12]}"
