@@ -8,7 +8,6 @@ date filter of every report prunes whole years.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from supplyscore.operators.quality import dq_score, dq_summary
 from supplyscore.plans import mart, reports, suppliers

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from supplyscore.plans import mart, reports, suppliers
+from supplyscore.plans import mart, reports
 from supplyscore.plans.model import Model
 from supplyscore.plans.refresh import REPORT_TABLES
 from supplyscore.sources.storage import run_dir
