@@ -39,6 +39,31 @@ def value_bucket(value: Column) -> Column:
     )
 
 
+# Up to this many rows a ranking sorts in one window pass per ranking group; the
+# count is taken from the materialised rows, so the bound is checked, not assumed.
+SMALL_RANKING_ROWS = 1_000_000
+
+
+def _single_pass_totals(
+    df: DataFrame, value: str, part: list[str], prefix: str, totals: Sequence[str]
+) -> DataFrame:
+    """The same figures as `descending_totals` from plain windows, for a checked small input."""
+    order = Window.partitionBy(*part).orderBy(F.col(value).desc())
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*part)
+    ties = Window.partitionBy(*part, value)
+    return df.select(
+        "*",
+        F.sum(value).over(upto).alias(f"{prefix}cum"),
+        F.dense_rank().over(order).cast("int").alias(f"{prefix}dense"),
+        (F.rank().over(order) - 1).cast("bigint").alias(f"{prefix}before"),
+        F.count(F.lit(1)).over(ties).alias(f"{prefix}ties"),
+        F.sum(value).over(whole).alias(f"{prefix}total"),
+        F.count(F.lit(1)).over(whole).alias(f"{prefix}members"),
+        *[F.sum(c).over(whole).alias(f"{prefix}total_{c}") for c in totals],
+    )
+
+
 def descending_totals(
     df: DataFrame,
     value: str,
@@ -46,6 +71,7 @@ def descending_totals(
     prefix: str = "_",
     totals: Sequence[str] = (),
     materialize: bool = True,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add running figures for a descending order of `value` within `partition`.
 
@@ -62,10 +88,17 @@ def descending_totals(
     and the figures are joined back to the rows by value. With `materialize` the
     input rows, typically an aggregate of a fact, are checkpointed first, so the
     fact behind them is scanned once although two passes read them.
+
+    When the number of rows is known (`rows`, or counted after materialising) and
+    at most `SMALL_RANKING_ROWS`, one window pass per ranking group gives the same
+    figures with fewer stages.
     """
     part = list(partition)
     if materialize:
         df = reliable_checkpoint(df)
+        rows = df.count() if rows is None else rows
+    if rows is not None and rows <= SMALL_RANKING_ROWS:
+        return _single_pass_totals(df, value, part, prefix, totals)
     b = f"{prefix}bucket"
     per_value = df.groupBy(*part, value).agg(
         F.sum(value).alias(f"{prefix}vsum"),
@@ -230,6 +263,8 @@ def classify_revenue(
     partition: Sequence[str] = (),
     settings: Settings = DEFAULT,
     totals: Sequence[str] = (),
+    materialize: bool = True,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add revenue_rank, revenue_total, cumulative_share and abc_class within `partition`.
 
@@ -244,6 +279,8 @@ def classify_revenue(
         partition,
         prefix="_r",
         totals=totals,
+        materialize=materialize,
+        rows=rows,
     )
     share = F.when(F.col("revenue").isNotNull(), ratio(F.col("_rcum"), F.col("_rtotal")))
     return ranked.select(

@@ -64,12 +64,14 @@ def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | No
     def build() -> DataFrame:
         members = seller_members(period_items(model, a, b), model.seller_places)
         members = members.withColumn("active", (F.col("order_items") > 0).cast("bigint"))
-        ranked = classify_revenue(members, settings=model.settings, totals=PROFILE_TOTALS)
+        # The members are materialised once: both rankings re-read them, so the fact is
+        # scanned once, and their count decides how the rankings run.
+        members = reliable_checkpoint(members)
+        n = members.count()
+        ranked = classify_revenue(members, settings=model.settings, totals=PROFILE_TOTALS, materialize=False, rows=n)
         rated = with_seller_rates(ranked, model.settings)
-        # Second ranking, by late handovers. Its input re-reads the checkpointed members,
-        # so the fact is still scanned once; the finished profile is checkpointed too, as
-        # every visual of the pages reads it.
-        profile = descending_totals(rated, "late_handovers", prefix="_l", materialize=False)
+        profile = descending_totals(rated, "late_handovers", prefix="_l", materialize=False, rows=n)
+        # Every visual of the supplier pages reads the finished profile.
         return reliable_checkpoint(profile)
 
     return model.shared(("seller_profile", a, b), build)

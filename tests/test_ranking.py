@@ -6,6 +6,7 @@ import math
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from supplyscore.operators.ranking import descending_totals, distinct_values, share_at_most, top_k_sum
@@ -23,7 +24,8 @@ def brute(rows):
     return out
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("rows_hint", [None, 0])
+def test_matches_brute_force(spark, rows_hint, monkeypatch):
     rnd = random.Random(7)
     pool = [Decimal("0.00"), Decimal("0.01"), Decimal("-5.25"), Decimal("1000000.00"), Decimal("3.50")]
     rows = []
@@ -31,6 +33,11 @@ def test_matches_brute_force(spark):
         v = rnd.choice(pool) if i % 3 == 0 else Decimal(rnd.randint(-20000, 2000000)) / 100
         rows.append((f"k{i:04d}", f"g{i % 3}", v))
     df = spark.createDataFrame(rows, "key string, part string, v decimal(22,2)")
+    if rows_hint == 0:
+        # Force the bucketed path even on small input.
+        import supplyscore.operators.ranking as ranking
+
+        monkeypatch.setattr(ranking, "SMALL_RANKING_ROWS", -1)
     got = descending_totals(df, "v", ["part"], prefix="_t")
     result = {
         r["key"]: (r["_tcum"], r["_tdense"], r["_tbefore"], r["_tties"], r["_ttotal"], r["_tmembers"])
@@ -39,11 +46,12 @@ def test_matches_brute_force(spark):
     assert result == brute(rows)
 
 
-def test_one_value_held_by_most_rows(spark):
+@pytest.mark.parametrize("materialize", [True, False])
+def test_one_value_held_by_most_rows(spark, materialize):
     rows = [(f"k{i}", "all", 0 if i % 4 else i) for i in range(200)]
     df = spark.createDataFrame(rows, "key string, part string, v bigint")
     got = {r["key"]: (r["_cum"], r["_dense"], r["_before"], r["_ties"], r["_total"], r["_members"])
-           for r in descending_totals(df, "v", ["part"]).collect()}
+           for r in descending_totals(df, "v", ["part"], materialize=materialize).collect()}
     assert got == brute(rows)
 
 
