@@ -157,3 +157,26 @@ def test_rolling_otd_is_pooled(model):
     assert (rows["2017-02"]["on_time_3m"], rows["2017-02"]["known_3m"]) == (1, 2)
     assert rows["2017-03"]["customer_otd_3m"] == pytest.approx(0.5)
     assert rows["2017-05"]["known_3m"] == 0 and rows["2017-05"]["customer_otd_3m"] is None
+
+
+def test_pareto_ties_break_by_seller_id_and_share_counts_ties(model):
+    from supplyscore.plans import suppliers
+
+    rows = suppliers.late_handover_pareto(model).collect()
+    assert [(r["position"], r["seller_id"], r["late_handovers"]) for r in rows] == [(1, "s2", 1), (2, "s3", 1)]
+    assert [r["cumulative_share"] for r in rows] == [1.0, 1.0]  # both tied sellers reach the whole total
+    conc = suppliers.late_handover_concentration(model, fraction=0.25).collect()[0]
+    assert (conc["active_sellers"], conc["top_k"], conc["late_top"], conc["late_total"]) == (4, 1, 1, 2)
+
+
+def test_risk_lines_are_parameters(spark):
+    from supplyscore.plans import suppliers
+    from supplyscore.settings import Settings
+
+    relaxed = Settings(min_items=1, category_overrides=FIXTURE_SETTINGS.category_overrides)
+    m = Model(five_orders(spark), relaxed)
+    strict = {r["seller_id"]: r["quadrant"] for r in suppliers.risk_matrix(m).collect()}
+    loose = {r["seller_id"]: r["quadrant"] for r in suppliers.risk_matrix(m, complaint_line=1.0).collect()}
+    assert strict["s3"] == "critical"  # never on time and its only order drew a 1-star review
+    assert loose["s3"] == "late"
+    assert strict["s1"] == "ok"
