@@ -1,14 +1,15 @@
 """Mart builds: stored clean tables, stored star schema and the report snapshot.
 
-The shared order core (orders joined with their worst review) feeds both facts.
-Builds write it once as a staging table and read it back for each fact, which
-both avoids computing it twice and cuts the lineage, so a lost executor never
-forces a recomputation from raw text.
+Builds first stage the parsed items, the review rollup and the shared order core
+(orders joined with their worst review); both facts and the quality checks read
+those staged tables. That parses each raw table once and cuts the lineage, so a
+lost executor never forces a recomputation from raw text.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,19 +60,64 @@ def build_clean_tables(model: Model, out_root: str) -> DataFrame:
     return counts_frame(model.spark, [(n, written[n]) for n in CLEAN_TABLES], "table_name string, rows bigint")
 
 
+class StagedModel(Model):
+    """A model whose clean items, review rollup and order core are read from staged tables."""
+
+    def __init__(self, base: Model, stage_root: str):
+        super().__init__(base.raw, base.settings)
+        self.stage_root = stage_root.rstrip("/")
+
+    def _staged(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.stage_root}/{name}")
+
+    @cached_property
+    def clean_order_items(self) -> DataFrame:
+        return self._staged("clean_order_items")
+
+    @cached_property
+    def review_rollup(self) -> DataFrame:
+        return self._staged("review_rollup")
+
+    @cached_property
+    def order_outcomes(self) -> DataFrame:
+        return self._staged("order_outcomes")
+
+    @cached_property
+    def clean_orders(self) -> DataFrame:
+        return self.order_outcomes.select(
+            "order_id", "customer_id", "order_status", "purchase_ts", "approved_ts", "carrier_ts",
+            "delivered_ts", "estimated_delivery_date",
+        )
+
+
+def stage_inputs(model: Model, stage_root: str) -> StagedModel:
+    """Parse the raw items and reviews once and stage them with the order core.
+
+    The item table is the largest; facts, item totals and quality checks all read
+    the staged copy instead of parsing the raw text again, and the staged tables
+    cut the lineage, so a lost executor never reaches back to raw text.
+    """
+    stage_root = stage_root.rstrip("/")
+    write_tables([
+        ("clean_order_items", model.clean_order_items, f"{stage_root}/clean_order_items", None),
+        ("review_rollup", model.review_rollup, f"{stage_root}/review_rollup", None),
+    ])
+    rollup = model.spark.read.parquet(f"{stage_root}/review_rollup")
+    write_table(star.order_outcomes(model.clean_orders, rollup), f"{stage_root}/order_outcomes")
+    return StagedModel(model, stage_root)
+
+
 def mart_frames(model: Model, stage_root: str) -> dict[str, DataFrame]:
-    """The seven mart tables, with the order core staged once below `stage_root`."""
-    core_path = f"{stage_root.rstrip('/')}/order_outcomes"
-    write_table(model.order_outcomes, core_path)
-    core = model.spark.read.parquet(core_path)
+    """The seven mart tables, built from inputs staged once below `stage_root`."""
+    staged = stage_inputs(model, stage_root)
     return {
         "dim_seller": model.dim_seller,
         "dim_customer": model.dim_customer,
         "dim_product": model.dim_product,
         "dim_date": model.dim_date,
-        "fact_orders": star.fact_orders(core, model.clean_order_items),
-        "fact_order_items": star.fact_order_items(core, model.clean_order_items),
-        "dq_checks": model.dq_checks,
+        "fact_orders": staged.fact_orders,
+        "fact_order_items": staged.fact_order_items,
+        "dq_checks": staged.dq_checks,
     }
 
 
