@@ -254,10 +254,23 @@ def default_seller(model: Model) -> DataFrame:
 
 def _chosen(model: Model, seller_id: str | None) -> DataFrame:
     if seller_id is not None:
-        return model.spark.createDataFrame([(seller_id,)], "seller_id string")
+        return model.spark.range(1).select(F.lit(seller_id).alias("seller_id"))
     return default_seller(model)
 
 
+def _seller_items(model: Model, seller_id: str | None) -> DataFrame:
+    """The period's items of one seller.
+
+    A named seller becomes a literal filter, which reaches the Parquet scan and
+    skips row groups by their statistics; the default seller is found first and
+    joined as a one-row broadcast.
+    """
+    items = period_items(model)
+    if seller_id is not None:
+        return items.where(F.col("seller_id") == F.lit(seller_id))
+    return items.join(F.broadcast(default_seller(model)), "seller_id", "left_semi")
+
+
 def supplier_detail(model: Model, seller_id: str | None = None) -> DataFrame:
     """Drill-through header of one seller: place, volume, revenue, punctuality and complaints.
 
@@ -273,8 +286,7 @@ def supplier_detail(model: Model, seller_id: str | None = None) -> DataFrame:
 
 def supplier_monthly(model: Model, seller_id: str | None = None) -> DataFrame:
     """One seller's months: items, on-time rate, late handovers, processing; worst and busiest."""
-    chosen = _chosen(model, seller_id)
-    items = period_items(model).join(F.broadcast(chosen), "seller_id", "left_semi")
+    items = _seller_items(model, seller_id)
     monthly = items.groupBy(year_month("purchase_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("order_items"),
         F.avg("handover_on_time").alias("supplier_otd"),
@@ -292,8 +304,7 @@ def supplier_monthly(model: Model, seller_id: str | None = None) -> DataFrame:
 
 def supplier_categories(model: Model, seller_id: str | None = None) -> DataFrame:
     """One seller's items and on-time rate per product category, largest first."""
-    chosen = _chosen(model, seller_id)
-    items = period_items(model).join(F.broadcast(chosen), "seller_id", "left_semi")
+    items = _seller_items(model, seller_id)
     with_cat = items.join(model.product_categories, "product_id", "left")
     return (
         with_cat.groupBy("category")

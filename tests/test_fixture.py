@@ -180,3 +180,17 @@ def test_risk_lines_are_parameters(spark):
     assert strict["s3"] == "critical"  # never on time and its only order drew a 1-star review
     assert loose["s3"] == "late"
     assert strict["s1"] == "ok"
+
+
+def test_drill_through_for_a_named_seller(model):
+    from supplyscore.plans import suppliers
+
+    detail = suppliers.supplier_detail(model, "s1").collect()
+    assert [(r["seller_id"], r["order_items"], float(r["revenue"])) for r in detail] == [("s1", 1, 50.0)]
+    idle = suppliers.supplier_detail(model, "s6").collect()[0]
+    assert (idle["order_items"], idle["revenue"], idle["late_handovers"]) == (0, None, 0)
+    months = suppliers.supplier_monthly(model, "s2").collect()
+    assert [(r["year_month"], r["order_items"], r["is_worst"], r["is_busiest"]) for r in months] == [
+        ("2017-01", 1, True, True)]
+    cats = suppliers.supplier_categories(model, "s3").collect()
+    assert [(r["category"], r["order_items"]) for r in cats] == [("unknown", 1)]
