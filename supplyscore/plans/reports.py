@@ -22,6 +22,7 @@ from supplyscore.operators.measures import (
 )
 from supplyscore.operators.periods import month_spine, shift_year, trailing_months
 from supplyscore.plans.model import Model
+from supplyscore.sources.storage import reliable_checkpoint
 
 # Named purchase-date ranges compared side by side by default (inclusive).
 DEFAULT_PERIODS: tuple[tuple[str, dt.date, dt.date], ...] = (
@@ -87,29 +88,81 @@ def _monthly(fact: DataFrame, names: Sequence[str]) -> DataFrame:
     return aggregate(fact, names, [year_month("purchase_date").alias("year_month")])
 
 
+def monthly_sums(model: Model) -> DataFrame:
+    """Additive per-month sums of both facts over all data, one row per purchase month.
+
+    Computed once per model and checkpointed (one row per month of the data's time
+    span); the monthly visuals, the year-on-year comparison and the rolling rate
+    all derive from it, since sums and counts add up across any set of months.
+    """
+
+    def build() -> DataFrame:
+        dot, hot = F.col("delivery_on_time"), F.col("handover_on_time")
+        month = F.trunc("purchase_date", "month").alias("month_start")
+        dated = F.col("purchase_date").isNotNull()
+        late_days = F.when(dot == 0, F.col("days_late"))
+        orders = model.fact_orders.where(dated).groupBy(month).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(dot == 1).alias("on_time"),
+            F.count(dot).alias("known"),
+            F.sum(F.col("lead_time_days").cast("bigint")).alias("lead_sum"),
+            F.count("lead_time_days").alias("lead_n"),
+            F.sum(late_days.cast("bigint")).alias("late_days_sum"),
+            F.count(late_days).alias("late_days_n"),
+        )
+        items = model.fact_order_items.where(dated).groupBy(month).agg(
+            F.sum("price_brl").alias("revenue"),
+            F.count_if(hot == 1).alias("handovers_on_time"),
+            F.count(hot).alias("handovers_known"),
+        )
+        return reliable_checkpoint(merge_by_key([orders, items], ["month_start"]))
+
+    return model.shared(("monthly_sums",), build)
+
+
+def _month_aligned(period: tuple[dt.date, dt.date]) -> bool:
+    start, end = period
+    return start.day == 1 and (end + dt.timedelta(days=1)).day == 1
+
+
+def _period_months(model: Model) -> DataFrame | None:
+    """The period's months with their sums, or None when the period cuts a month."""
+    if not _month_aligned(model.settings.period):
+        return None
+    return _spine(model).join(monthly_sums(model), "month_start", "left")
+
+
 def monthly_otd(model: Model, target: float | None = None) -> DataFrame:
     """Customer and supplier on-time rate per month of the period, against the target."""
     target = model.settings.customer_otd_target if target is None else target
-    cust = _monthly(_orders(model), ["customer_otd"])
-    supp = _monthly(_items(model), ["supplier_otd"])
-    return (
-        _spine(model)
-        .join(cust, "year_month", "left")
-        .join(supp, "year_month", "left")
-        .select("year_month", "customer_otd", "supplier_otd", F.lit(target).cast("double").alias("target"))
-    ).transform(lambda df: sorted_small(df, "year_month"))
+    months = _period_months(model)
+    if months is not None:
+        rows = months.select(
+            "year_month",
+            ratio("on_time", "known").alias("customer_otd"),
+            ratio("handovers_on_time", "handovers_known").alias("supplier_otd"),
+        )
+    else:
+        cust = _monthly(_orders(model), ["customer_otd"])
+        supp = _monthly(_items(model), ["supplier_otd"])
+        rows = _spine(model).join(cust, "year_month", "left").join(supp, "year_month", "left")
+    out = rows.select("year_month", "customer_otd", "supplier_otd", F.lit(target).cast("double").alias("target"))
+    return sorted_small(out, "year_month")
 
 
 def monthly_revenue(model: Model) -> DataFrame:
     """Revenue and orders per month of the period, empty months included."""
-    rev = _monthly(_items(model), ["revenue"])
-    cnt = _monthly(_orders(model), ["orders"])
-    return (
-        _spine(model)
-        .join(rev, "year_month", "left")
-        .join(cnt, "year_month", "left")
-        .select("year_month", "revenue", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
-    ).transform(lambda df: sorted_small(df, "year_month"))
+    months = _period_months(model)
+    if months is None:
+        rev = _monthly(_items(model), ["revenue"])
+        cnt = _monthly(_orders(model), ["orders"])
+        months = _spine(model).join(rev, "year_month", "left").join(cnt, "year_month", "left")
+    out = months.select(
+        "year_month",
+        F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+    )
+    return sorted_small(out, "year_month")
 
 
 def _with_customer_state(model: Model, orders: DataFrame) -> DataFrame:
@@ -185,38 +238,38 @@ def category_performance(model: Model) -> DataFrame:
 
 def revenue_yoy_by_month(model: Model) -> DataFrame:
     """Monthly revenue beside the same calendar month a year earlier, and the change."""
-    monthly = model.fact_order_items.groupBy(F.trunc("purchase_date", "month").alias("month_start")).agg(
-        F.sum("price_brl").alias("revenue")
-    )
+    monthly = monthly_sums(model).select("month_start", "revenue")
     prior = monthly.select(
         F.add_months("month_start", 12).alias("month_start"), F.col("revenue").alias("revenue_py")
     )
     change = F.coalesce(F.col("revenue"), F.lit(0)) - F.col("revenue_py")
-    return (
+    out = (
         _spine(model)
         .join(monthly, "month_start", "left")
         .join(prior, "month_start", "left")
-        .select("year_month", "revenue", "revenue_py", ratio(change, F.col("revenue_py")).alias("revenue_yoy"))
-    ).transform(lambda df: sorted_small(df, "year_month"))
+        .select(
+            "year_month",
+            F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+            F.col("revenue_py").cast("decimal(22,2)").alias("revenue_py"),
+            ratio(change, F.col("revenue_py")).alias("revenue_yoy"),
+        )
+    )
+    return sorted_small(out, "year_month")
 
 
 def rolling_otd_3m(model: Model, months: int = 3) -> DataFrame:
     """Customer on-time rate pooled over each month and the months before it."""
-    monthly = model.fact_orders.groupBy(F.trunc("purchase_date", "month").alias("month_start")).agg(
-        F.count_if(F.col("delivery_on_time") == 1).alias("on_time_3m"),
-        F.count(F.col("delivery_on_time")).alias("known_3m"),
-    ).where(F.col("month_start").isNotNull())
+    monthly = monthly_sums(model).select(
+        "month_start", F.col("on_time").alias("on_time_3m"), F.col("known").alias("known_3m")
+    )
     pooled = trailing_months(monthly, ["on_time_3m", "known_3m"], months)
-    return (
-        _spine(model)
-        .join(pooled, "month_start", "left")
-        .select(
-            "year_month",
-            F.coalesce("on_time_3m", F.lit(0)).cast("bigint").alias("on_time_3m"),
-            F.coalesce("known_3m", F.lit(0)).cast("bigint").alias("known_3m"),
-            ratio("on_time_3m", "known_3m").alias("customer_otd_3m"),
-        )
-    ).transform(lambda df: sorted_small(df, "year_month"))
+    out = _spine(model).join(pooled, "month_start", "left").select(
+        "year_month",
+        F.coalesce("on_time_3m", F.lit(0)).cast("bigint").alias("on_time_3m"),
+        F.coalesce("known_3m", F.lit(0)).cast("bigint").alias("known_3m"),
+        ratio("on_time_3m", "known_3m").alias("customer_otd_3m"),
+    )
+    return sorted_small(out, "year_month")
 
 
 def complaint_lift(model: Model) -> DataFrame:
@@ -227,15 +280,23 @@ def complaint_lift(model: Model) -> DataFrame:
 
 def lead_time_trend(model: Model) -> DataFrame:
     """Mean lead time, mean delay of late orders, on-time rate and orders per month."""
-    monthly = _monthly(_orders(model), ["avg_lead_time", "avg_days_late", "customer_otd", "orders"])
-    return (
-        _spine(model)
-        .join(monthly, "year_month", "left")
-        .select(
-            "year_month", "avg_lead_time", "avg_days_late", "customer_otd",
-            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+    months = _period_months(model)
+    if months is not None:
+        rows = months.select(
+            "year_month",
+            ratio("lead_sum", "lead_n").alias("avg_lead_time"),
+            ratio("late_days_sum", "late_days_n").alias("avg_days_late"),
+            ratio("on_time", "known").alias("customer_otd"),
+            "orders",
         )
-    ).transform(lambda df: sorted_small(df, "year_month"))
+    else:
+        monthly = _monthly(_orders(model), ["avg_lead_time", "avg_days_late", "customer_otd", "orders"])
+        rows = _spine(model).join(monthly, "year_month", "left")
+    out = rows.select(
+        "year_month", "avg_lead_time", "avg_days_late", "customer_otd",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+    )
+    return sorted_small(out, "year_month")
 
 
 def late_order_breakdown(model: Model) -> DataFrame:
