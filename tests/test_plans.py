@@ -31,7 +31,9 @@ def test_no_python_evaluation(snapshot, name, build):
 
 
 def test_date_filter_prunes_years_and_is_pushed(snapshot):
-    df = reports.monthly_revenue(snapshot)
+    from supplyscore.operators.measures import aggregate, in_period
+
+    df = aggregate(in_period(snapshot.fact_order_items, *snapshot.settings.period), ["revenue"])
     explained = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert re.search(r"PartitionFilters: \[.*purchase_year", explained)
     assert re.search(r"PushedFilters: \[.*purchase_date", explained)
