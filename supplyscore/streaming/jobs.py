@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep order, review and handover figures current.
 
 Sources are folders of raw export files (all text) that grow as files arrive.
-No watermark is used: the contracts of these jobs forbid dropping late rows, so
+No watermark is used: these jobs must never drop a late row, so
 state is kept per key (orders, days, sellers and days). For large key spaces the
 RocksDB state store provider keeps that state off the JVM heap.
 
