@@ -170,10 +170,45 @@ def _with_customer_state(model: Model, orders: DataFrame) -> DataFrame:
     return orders.join(model.customer_states, "customer_id", "left")
 
 
+def state_month_sums(model: Model) -> DataFrame:
+    """Additive sums of the period's orders per customer state and purchase month.
+
+    Computed once per model and period and checkpointed; it has one row per
+    (state, month), however many orders there are. Unknown customers and NULL
+    states form the state NULL.
+    """
+    a, b = model.settings.period
+
+    def build() -> DataFrame:
+        dot, lead = F.col("delivery_on_time"), F.col("lead_time_days")
+        rows = _with_customer_state(model, _orders(model))
+        sums = rows.groupBy("state", year_month("purchase_date").alias("year_month")).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(dot == 0).alias("late_orders"),
+            F.count_if(dot == 1).alias("on_time"),
+            F.count(dot).alias("known"),
+            F.sum(lead.cast("bigint")).alias("lead_sum"),
+            F.count(lead).alias("lead_n"),
+        )
+        return reliable_checkpoint(sums)
+
+    return model.shared(("state_month_sums", a, b), build)
+
+
+def _pooled() -> list:
+    """Re-aggregate state-month sums: counts add up, rates are recomputed from their parts."""
+    return [
+        F.sum("late_orders").cast("bigint").alias("late_orders"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        ratio(F.sum("on_time"), F.sum("known")).alias("customer_otd"),
+        ratio(F.sum("lead_sum"), F.sum("lead_n")).alias("avg_lead_time"),
+    ]
+
+
 def worst_regions(model: Model, min_orders: int | None = None) -> DataFrame:
     """Customer states with enough orders, worst on-time delivery first."""
     floor = model.settings.min_region_orders if min_orders is None else min_orders
-    per_state = aggregate(_with_customer_state(model, _orders(model)), ["orders", "customer_otd"], ["state"])
+    per_state = state_month_sums(model).groupBy("state").agg(*_pooled()).select("state", "orders", "customer_otd")
     return per_state.where(F.col("orders") >= floor).orderBy(
         F.col("customer_otd").asc_nulls_last(), F.col("state").asc_nulls_last()
     )
@@ -300,14 +335,13 @@ def lead_time_trend(model: Model) -> DataFrame:
 
 
 def late_order_breakdown(model: Model) -> DataFrame:
-    """Late orders overall, per customer state and per state and month, ranked within parent."""
-    rows = _with_customer_state(model, _orders(model)).withColumn("year_month", year_month("purchase_date"))
-    rolled = rows.rollup("state", "year_month").agg(
-        F.count_if(F.col("delivery_on_time") == 0).alias("late_orders"),
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("delivery_on_time").alias("customer_otd"),
-        F.avg("lead_time_days").alias("avg_lead_time"),
-        F.grouping_id().alias("_gid"),
+    """Late orders overall, per customer state and per state and month, ranked within parent.
+
+    The three levels are a rollup of the shared state-month sums, so the orders
+    are joined with their customers and aggregated once per model and period.
+    """
+    rolled = state_month_sums(model).rollup("state", "year_month").agg(
+        *_pooled(), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
     leveled = rolled.withColumn("level", level.cast("int"))
