@@ -103,6 +103,12 @@ ITEM_MEASURES: dict[str, Measure] = {
 
 ALL_MEASURES = {**ORDER_MEASURES, **ITEM_MEASURES}
 
+# Measures that are 0, not unknown, where there are no rows.
+COUNTS = frozenset({
+    "orders", "canceled_orders", "on_time_orders", "known_orders", "late_orders", "order_items", "active_suppliers",
+    "on_time_handovers", "known_handovers", "late_handovers", "canceled_items", "is_relevant",
+})
+
 # Grouping an order measure by an item-only column would repeat one total per row.
 ITEM_ONLY_COLUMNS = frozenset({"seller_id", "product_id", "order_item_id", "category"})
 
@@ -119,9 +125,15 @@ def in_period(fact: DataFrame, start: dt.date, end: dt.date, date_col: str = "pu
     return fact.where(cond)
 
 
-def aggregate(fact: DataFrame, names: Sequence[str], by: Sequence[str | Column] = ()) -> DataFrame:
-    """Evaluate measures of one fact, grouped by `by` (one row when empty)."""
-    cols = [ALL_MEASURES[n].column() for n in names]
+def aggregate(
+    fact: DataFrame, names: Sequence[str], by: Sequence[str | Column] = (), min_items: int = DEFAULT.min_items
+) -> DataFrame:
+    """Evaluate measures of one fact, grouped by `by` (one row when empty).
+
+    `min_items` is the number of items from which `is_relevant` is 1.
+    """
+    relevant = (F.count(F.lit(1)) >= min_items).cast("int").alias("is_relevant")
+    cols = [relevant if n == "is_relevant" else ALL_MEASURES[n].column() for n in names]
     return fact.groupBy(*by).agg(*cols) if by else fact.agg(*cols)
 
 
@@ -147,19 +159,27 @@ def kpis(
     fact_items: DataFrame,
     names: Sequence[str],
     by: Sequence[str] = (),
+    where: Column | None = None,
+    min_items: int = DEFAULT.min_items,
 ) -> DataFrame:
-    """Evaluate any mix of order and item measures by the same keys, one row per key."""
+    """Evaluate any mix of order and item measures by the same keys, one row per key.
+
+    `where` filters both facts, so it may only name columns that they share. A key that only
+    one fact holds has 0 for the counts of the other, and NULL for its sums and rates.
+    """
     order_names = [n for n in names if ALL_MEASURES[n].fact == ORDERS]
     item_names = [n for n in names if ALL_MEASURES[n].fact == ITEMS]
     if order_names and ITEM_ONLY_COLUMNS.intersection(by):
         raise ValueError(f"order measures {order_names} cannot be grouped by item columns {list(by)}")
+    if where is not None:
+        fact_orders, fact_items = fact_orders.where(where), fact_items.where(where)
     frames = []
     if order_names:
         frames.append(aggregate(fact_orders, order_names, by))
     if item_names:
-        frames.append(aggregate(fact_items, item_names, by))
+        frames.append(aggregate(fact_items, item_names, by, min_items))
     merged = merge_by_key(frames, list(by))
-    return merged.select(*by, *names)
+    return merged.select(*by, *[F.coalesce(n, F.lit(0)).alias(n) if n in COUNTS else F.col(n) for n in names])
 
 
 ORDER_MEASURE_COLUMNS = (

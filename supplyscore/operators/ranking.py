@@ -6,20 +6,18 @@ value buckets instead: a bucket is a monotone function of the value (a quarter
 octave on a log2 scale, sign aware), so ties always share a bucket and the bucket
 order is the value order. Per bucket we keep the sum, the count and the number of
 distinct values; that table has at most about 1,100 rows per ranking group,
-whatever the data size, and its running offsets are broadcast back. Inside a bucket
+whatever the data size, and its running offsets are joined back. Inside a bucket
 an ordinary window, partitioned by bucket, finishes the job. The result is exact.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscore.functions.rates import ratio
-from supplyscore.operators.measures import in_period
 from supplyscore.settings import DEFAULT, Settings
 from supplyscore.sources.storage import reliable_checkpoint
 
@@ -39,31 +37,6 @@ def value_bucket(value: Column) -> Column:
     )
 
 
-# Up to this many rows a ranking sorts in one window pass per ranking group; the
-# count is taken from the materialised rows, so the bound is checked, not assumed.
-SMALL_RANKING_ROWS = 1_000_000
-
-
-def _single_pass_totals(
-    df: DataFrame, value: str, part: list[str], prefix: str, totals: Sequence[str]
-) -> DataFrame:
-    """The same figures as `descending_totals` from plain windows, for a checked small input."""
-    order = Window.partitionBy(*part).orderBy(F.col(value).desc())
-    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*part)
-    ties = Window.partitionBy(*part, value)
-    return df.select(
-        "*",
-        F.sum(value).over(upto).alias(f"{prefix}cum"),
-        F.dense_rank().over(order).cast("int").alias(f"{prefix}dense"),
-        (F.rank().over(order) - 1).cast("bigint").alias(f"{prefix}before"),
-        F.count(F.lit(1)).over(ties).alias(f"{prefix}ties"),
-        F.sum(value).over(whole).alias(f"{prefix}total"),
-        F.count(F.lit(1)).over(whole).alias(f"{prefix}members"),
-        *[F.sum(c).over(whole).alias(f"{prefix}total_{c}") for c in totals],
-    )
-
-
 def descending_totals(
     df: DataFrame,
     value: str,
@@ -71,7 +44,6 @@ def descending_totals(
     prefix: str = "_",
     totals: Sequence[str] = (),
     materialize: bool = True,
-    rows: int | None = None,
 ) -> DataFrame:
     """Add running figures for a descending order of `value` within `partition`.
 
@@ -84,21 +56,14 @@ def descending_totals(
 
     Rows are first combined per distinct value (map-side, so a value shared by a
     third of all rows becomes one row), windows run over distinct values inside
-    each value bucket, the per-bucket offsets (a bounded table) are broadcast,
-    and the figures are joined back to the rows by value. With `materialize` the
+    each value bucket, the offsets of the buckets are added, and the figures are
+    joined back to the rows by value. With `materialize` the
     input rows, typically an aggregate of a fact, are checkpointed first, so the
     fact behind them is scanned once although two passes read them.
-
-    When the number of rows is known (`rows`, or counted after materialising) and
-    at most `SMALL_RANKING_ROWS`, one window pass per ranking group gives the same
-    figures with fewer stages.
     """
     part = list(partition)
     if materialize:
         df = reliable_checkpoint(df)
-        rows = df.count() if rows is None else rows
-    if rows is not None and rows <= SMALL_RANKING_ROWS:
-        return _single_pass_totals(df, value, part, prefix, totals)
     b = f"{prefix}bucket"
     per_value = df.groupBy(*part, value).agg(
         F.sum(value).alias(f"{prefix}vsum"),
@@ -131,8 +96,7 @@ def descending_totals(
         F.sum(f"{prefix}bn").over(whole).alias(f"{prefix}members"),
         *[F.sum(f"{prefix}b_{c}").over(whole).alias(f"{prefix}total_{c}") for c in totals],
     )
-    # At most ~1,100 buckets per ranking group: a size bound that does not grow with rows.
-    figures = local.join(F.broadcast(offsets), [*part, b], "inner").select(
+    figures = local.join(offsets, [*part, b], "inner").select(
         *part,
         value,
         (F.col(f"{prefix}off_sum") + F.col(f"{prefix}lcum")).alias(f"{prefix}cum"),
@@ -264,7 +228,6 @@ def classify_revenue(
     settings: Settings = DEFAULT,
     totals: Sequence[str] = (),
     materialize: bool = True,
-    rows: int | None = None,
 ) -> DataFrame:
     """Add revenue_rank, revenue_total, cumulative_share and abc_class within `partition`.
 
@@ -280,7 +243,6 @@ def classify_revenue(
         prefix="_r",
         totals=totals,
         materialize=materialize,
-        rows=rows,
     )
     share = F.when(F.col("revenue").isNotNull(), ratio(F.col("_rcum"), F.col("_rtotal")))
     return ranked.select(
@@ -291,16 +253,3 @@ def classify_revenue(
         share.alias("cumulative_share"),
         abc_class(F.col("_rcum"), F.col("_rtotal"), share, settings).alias("abc_class"),
     )
-
-
-def supplier_revenue_abc(
-    fact_items: DataFrame,
-    seller_ids: DataFrame,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-    settings: Settings = DEFAULT,
-) -> DataFrame:
-    """Rank all members by revenue over a period and classify them A, B or C."""
-    start, end = start or settings.period_start, end or settings.period_end
-    members = seller_members(in_period(fact_items, start, end), seller_ids)
-    return classify_revenue(members, settings=settings)

@@ -5,8 +5,9 @@ raw rows is first recorded in the raw layer under its batch id, replacing any
 earlier attempt of the same batch. The orders it touches (new order rows, new
 items or new reviews) are recomputed from all raw rows of those orders; the rest
 of their buckets is copied over unchanged. The new bucket contents are staged
-first and then replace exactly the touched buckets, so a stop at any point can
-be resumed by running the same batch again: nothing is lost or doubled.
+first and then replace exactly the touched buckets. A marker tells when the stage is
+complete: from then on, running the same batch again only repeats the replacement, and
+never reads the facts that a stop may have left damaged. So nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RawTables
-from supplyscore.sources.storage import counts_frame, write_table
+from supplyscore.sources.storage import counts_frame, is_missing_path, write_table
 
 # Raw tables whose new rows can change a fact, with the column naming the order.
 ORDER_KEYED = (("purchase_orders", "order_id"), ("order_items", "order_id"), ("order_reviews", "order_id"))
@@ -44,7 +45,9 @@ def raw_with_batches(spark: SparkSession, raw_root: str) -> RawTables:
     def combined(table: str) -> DataFrame:
         try:
             extra = spark.read.parquet(f"{raw_root}/_batches/{table}").drop("batch_id")
-        except AnalysisException:
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
             return base.table(table)
         return base.table(table).unionByName(extra)
 
@@ -66,8 +69,43 @@ def merge_batch(
     batch_id: int,
     buckets: int = 16,
 ) -> DataFrame:
-    """Merge one batch of raw rows into the stored facts; return rows per fact after the merge."""
+    """Merge one batch of raw rows into the stored facts; return rows per fact after the merge.
+
+    A batch id is merged once. Running it again finishes a merge that was stopped, and
+    changes nothing after a complete one.
+    """
     raw_root, mart_root = raw_root.rstrip("/"), mart_root.rstrip("/")
+    stage = f"{mart_root}/_stage/batch_{batch_id}"
+    if not reached(spark, stage, "staged"):
+        stage_batch(spark, raw_root, mart_root, stage, batch, batch_id, buckets)
+        mark(spark, stage, "staged")
+    if not reached(spark, stage, "merged"):
+        for name in FACTS:
+            staged = spark.read.parquet(f"{stage}/{name}")
+            write_table(staged, f"{mart_root}/{name}", partition_by=["order_bucket"], dynamic_partitions=True)
+        mark(spark, stage, "merged")
+    rows = [(name, spark.read.parquet(f"{mart_root}/{name}").count()) for name in FACTS]
+    return counts_frame(spark, rows, "table_name string, rows bigint")
+
+
+def mark(spark: SparkSession, stage: str, step: str) -> None:
+    write_table(spark.range(1), f"{stage}/_{step}_marker")
+
+
+def reached(spark: SparkSession, stage: str, step: str) -> bool:
+    """Whether a step was completed: its marker is a table with its row in place."""
+    try:
+        return spark.read.schema("id bigint").parquet(f"{stage}/_{step}_marker").count() == 1
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return False
+
+
+def stage_batch(
+    spark: SparkSession, raw_root: str, mart_root: str, stage: str, batch: RawTables, batch_id: int, buckets: int
+) -> None:
+    """Record a batch's rows and write the new contents of all buckets that it touches."""
     record_batch(batch, raw_root, batch_id)
     touched = None
     for table, key in ORDER_KEYED:
@@ -75,7 +113,6 @@ def merge_batch(
         touched = ids if touched is None else touched.unionByName(ids)
     touched = touched.where(F.col("order_id").isNotNull()).distinct()
     touched = touched.withColumn("order_bucket", order_bucket(buckets))
-    stage = f"{mart_root}/_stage/batch_{batch_id}"
     write_table(touched, f"{stage}/touched")
     touched = spark.read.parquet(f"{stage}/touched")
     hit_buckets = touched.select("order_bucket").distinct()
@@ -92,9 +129,3 @@ def merge_batch(
         )
         redone = getattr(fresh, name).withColumn("order_bucket", order_bucket(buckets))
         write_table(kept.unionByName(redone), f"{stage}/{name}", partition_by=["order_bucket"])
-    rows = []
-    for name in FACTS:
-        staged = spark.read.parquet(f"{stage}/{name}")
-        write_table(staged, f"{mart_root}/{name}", partition_by=["order_bucket"], dynamic_partitions=True)
-        rows.append((name, spark.read.parquet(f"{mart_root}/{name}").count()))
-    return counts_frame(spark, rows, "table_name string, rows bigint")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyscore.functions.parse import parse_int, parse_time
 from supplyscore.functions.rates import ratio, sorted_small, year_month
 from supplyscore.operators.measures import (
     ITEM_MEASURE_COLUMNS,
@@ -337,14 +338,16 @@ def lead_time_trend(model: Model) -> DataFrame:
 def late_order_breakdown(model: Model) -> DataFrame:
     """Late orders overall, per customer state and per state and month, ranked within parent.
 
-    The three levels are a rollup of the shared state-month sums, so the orders
-    are joined with their customers and aggregated once per model and period.
+    All levels come from the shared state-month sums, so the orders are joined with
+    their customers and aggregated once per model and period. The total row is there
+    for a period without orders too.
     """
-    rolled = state_month_sums(model).rollup("state", "year_month").agg(
-        *_pooled(), F.grouping_id().alias("_gid")
-    )
-    level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
-    leveled = rolled.withColumn("level", level.cast("int"))
+    sums = state_month_sums(model)
+    total = sums.agg(*_pooled()).withColumns({"level": F.lit(0), "state": F.lit(None), "year_month": F.lit(None)})
+    states = sums.groupBy("state").agg(*_pooled()).withColumns({"level": F.lit(1), "year_month": F.lit(None)})
+    months = sums.groupBy("state", "year_month").agg(*_pooled()).withColumn("level", F.lit(2))
+    leveled = months.unionByName(states).unionByName(total)
+    leveled = leveled.fillna(0, ["orders", "late_orders"])
     parent = F.when(F.col("level") == 2, F.col("state"))
     # Level 1 ranks the states (one row each); level 2 ranks months within a state.
     in_parent = Window.partitionBy("level", parent).orderBy(F.col("late_orders").desc())
@@ -475,3 +478,30 @@ def complaint_rate_by_delay(model: Model) -> DataFrame:
     )
     position = _by_name(F.col("delay_band"), {label: i for i, (label, _, _) in enumerate(DELAY_BANDS)})
     return sorted_small(per_band.withColumn("_pos", position), F.col("_pos").asc_nulls_last()).drop("_pos")
+
+
+def review_delay_profile(model: Model) -> DataFrame:
+    """Days from delivery to the review, per score, over orders of the analysis period.
+
+    Shows how late complaints arrive. A review written before delivery has a negative delay; without
+    one of both dates the delay is unknown. Orders that are exported twice count once.
+    """
+    orders = _orders(model).groupBy("order_id").agg(F.min("delivered_date").alias("delivered_date"))
+    reviews = model.raw.order_reviews.select(
+        "order_id",
+        parse_int("review_score").alias("review_score"),
+        parse_time("review_creation_date").cast("date").alias("created"),
+    )
+    delays = reviews.join(orders, "order_id").withColumn("delay", F.datediff("created", "delivered_date"))
+
+    def at_most(share: float) -> F.Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY delay)").cast("int")
+
+    return delays.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("delay").alias("measured_reviews"),
+        F.count_if(F.col("delay") < 0).alias("before_delivery"),
+        F.avg("delay").alias("avg_days"),
+        at_most(0.5).alias("median_days"),
+        at_most(0.9).alias("p90_days"),
+    )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscore.sources.csv import MULTILINE_TABLES, read_raw_csv, write_csv
+from supplyscore.sources.csv import read_raw_csv, write_csv
 from supplyscore.sources.raw import RawTables
 from supplyscore.sources.storage import counts_frame
 
@@ -35,7 +35,7 @@ def csv_round_trip(raw: RawTables, out_root: str, tables: Sequence[str]) -> Data
         original = raw.table(table)
         path = f"{out_root}/{table}.csv"
         written = write_csv(original, path)
-        back = read_raw_csv(spark, path, multiline=table in MULTILINE_TABLES)
+        back = read_raw_csv(spark, path)
         if back.columns != original.columns:
             raise ValueError(f"{table}: header came back as {back.columns}")
         row = back.agg(F.count(F.lit(1)).alias("n")).collect()[0]

@@ -9,6 +9,7 @@ the ranking population.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -64,13 +65,11 @@ def seller_profile(model: Model, start: dt.date | None = None, end: dt.date | No
     def build() -> DataFrame:
         members = seller_members(period_items(model, a, b), model.seller_places)
         members = members.withColumn("active", (F.col("order_items") > 0).cast("bigint"))
-        # The members are materialised once: both rankings re-read them, so the fact is
-        # scanned once, and their count decides how the rankings run.
+        # The members are materialised once: both rankings re-read them, so the fact is scanned once.
         members = reliable_checkpoint(members)
-        n = members.count()
-        ranked = classify_revenue(members, settings=model.settings, totals=PROFILE_TOTALS, materialize=False, rows=n)
+        ranked = classify_revenue(members, settings=model.settings, totals=PROFILE_TOTALS, materialize=False)
         rated = with_seller_rates(ranked, model.settings)
-        profile = descending_totals(rated, "late_handovers", prefix="_l", materialize=False, rows=n)
+        profile = descending_totals(rated, "late_handovers", prefix="_l", materialize=False)
         # Every visual of the supplier pages reads the finished profile.
         return reliable_checkpoint(profile)
 
@@ -212,7 +211,7 @@ def late_handover_concentration(model: Model, fraction: float = 0.10) -> DataFra
     """
     prof = seller_profile(model)
     groups = distinct_values(prof, "late_handovers", ["active_total", "late_handovers_total"], prefix="_l")
-    top_k = F.ceil(F.col("active_total") * F.lit(fraction)).cast("bigint")
+    top_k = F.ceil(F.col("active_total") * F.lit(Decimal(str(fraction)))).cast("bigint")
     summary = groups.agg(
         F.max("active_total").alias("active_sellers"),
         F.max(top_k).alias("top_k"),
@@ -328,6 +327,29 @@ def seller_abc_by_quarter(model: Model) -> DataFrame:
     ).orderBy("quarter", F.col("revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_last())
 
 
+def supplier_otd_by_quarter(model: Model) -> DataFrame:
+    """Traffic light of every relevant seller per calendar quarter, beside the quarter before.
+
+    A seller counts in a quarter with at least `min_items` items of that quarter; `previous_status` is
+    NULL where the quarter directly before has no such row.
+    """
+    first_day = F.trunc("purchase_date", "quarter")
+    items = period_items(model).withColumn("first_day", first_day)
+    members = seller_members(items, model.seller_places.select("seller_id"), keys=["first_day"], include_idle=False)
+    rated = with_seller_rates(members.where(F.col("seller_id").isNotNull()), model.settings)
+    rated = rated.where(F.col("order_items") >= model.settings.min_items)
+    in_time = Window.partitionBy("seller_id").orderBy("first_day")
+    follows = F.lag("first_day").over(in_time) == F.add_months("first_day", -3)
+    return rated.select(
+        _quarter_label("first_day").alias("quarter"),
+        "seller_id",
+        "order_items",
+        "supplier_otd",
+        "otd_status",
+        F.when(follows, F.lag("otd_status").over(in_time)).alias("previous_status"),
+    ).orderBy("quarter", "seller_id")
+
+
 def abc_class_transitions(
     model: Model,
     before: tuple[dt.date, dt.date] = (dt.date(2017, 1, 1), dt.date(2017, 8, 31)),

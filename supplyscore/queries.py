@@ -345,6 +345,16 @@ def late_handover_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.late_handover_by_category(_model(spark, data_dir))
 
 
+def supplier_otd_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic light of every relevant seller per quarter, to see whether red sellers recover."""
+    return suppliers.supplier_otd_by_quarter(_model(spark, data_dir))
+
+
+def review_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from delivery to the review, per score, to judge how late complaints arrive."""
+    return reports.review_delay_profile(_model(spark, data_dir))
+
+
 # ---- complaint risk ----------------------------------------------------------------------
 def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the complaint risk model and report held-out quality and feature weights."""

@@ -1,9 +1,9 @@
 """Delimited-text exports: reading them into the raw layer, writing them, resuming a load.
 
 Every column is read as text exactly as exported; only an empty field is NULL
-('NA' and 'n/a' stay text). Quoted line breaks stay inside their value, which
-needs Spark's multi-line mode; that mode cannot split a file, so it is switched
-on only for tables with free text (the reviews).
+('NA' and 'n/a' stay text). Quoted line breaks stay inside their value, in every
+table; a file is therefore read by one task, and a large export should come as a
+folder of many files. Records with too many or too few fields are counted.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ import time
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscore.sources.raw import OPTIONAL_TABLES, RAW_TABLES
-from supplyscore.sources.storage import counts_frame, write_table
+from supplyscore.sources.storage import counts_frame, is_missing_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,7 @@ BOM = "﻿"
 # Raw table -> file (or folder of part files) name inside an export folder.
 DEFAULT_MANIFEST: dict[str, str] = {t: f"{t}.csv" for t in RAW_TABLES + OPTIONAL_TABLES}
 
-# Tables whose text fields may hold line breaks.
-MULTILINE_TABLES = frozenset({"order_reviews"})
+MALFORMED = "_malformed"
 
 # Text is kept exactly: Spark's writer would otherwise trim spaces around values.
 _CSV_OPTIONS = {
@@ -45,16 +44,18 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.replace(BOM, "").strip().lower() for c in df.columns])
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read one export as all-text columns; only an empty field becomes NULL."""
-    df = (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return normalize_headers(df)
+def read_raw_csv(spark: SparkSession, path: str, keep_malformed: bool = False) -> DataFrame:
+    """Read one export as all-text columns; only an empty field becomes NULL.
+
+    With `keep_malformed`, a last column holds the text of each record whose number of
+    fields differs from the header's, and NULL for the others.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
+    df = normalize_headers(reader.option("inferSchema", "false").csv(path))
+    if not keep_malformed:
+        return df
+    schema = ", ".join(f"`{c}` string" for c in [*df.columns, MALFORMED])
+    return reader.option("columnNameOfCorruptRecord", MALFORMED).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> int:
@@ -75,9 +76,16 @@ def write_csv(df: DataFrame, path: str) -> int:
     )
 
 
-def _load_one(spark: SparkSession, source: str, table: str, target: str) -> int:
-    df = read_raw_csv(spark, source, multiline=table in MULTILINE_TABLES)
-    return write_table(df, target)
+def _load_one(spark: SparkSession, source: str, table: str, target: str) -> tuple[int, int]:
+    """Load one export; return its rows and how many of them are malformed."""
+    seen = Observation()
+    df = read_raw_csv(spark, source, keep_malformed=True)
+    df = df.observe(seen, F.count(MALFORMED).alias("malformed")).drop(MALFORMED)
+    rows = write_table(df, target)
+    malformed = int(seen.get["malformed"])
+    if malformed:
+        log.warning("%s: %d of %d records have too many or too few fields", table, malformed, rows)
+    return rows, malformed
 
 
 def ingest_raw_files(
@@ -91,8 +99,9 @@ def ingest_raw_files(
 ) -> DataFrame:
     """Load each export of the manifest into `raw_root/<table>.parquet`, replacing old copies.
 
-    Missing files are reported and skipped. After each table a row is recorded in
-    the load log (`raw_root/_load_log`), which lets `resume_ingest` finish a
+    Missing files are reported and skipped. The load log (`raw_root/_load_log`) marks a
+    table as open before its old copy is touched and as complete, with its rows and
+    malformed records, when the new one is written; that lets `resume_ingest` finish a
     stopped load. Returns (table_name, rows, seconds) per loaded table.
     """
     source_dir, raw_root = source_dir.rstrip("/"), raw_root.rstrip("/")
@@ -106,20 +115,25 @@ def ingest_raw_files(
             continue
         started = time.monotonic()
         try:
-            rows = _load_one(spark, f"{source_dir}/{file_name}", table, f"{raw_root}/{table}.parquet")
+            _record_load(spark, raw_root, load_id, table)
+            rows, malformed = _load_one(spark, f"{source_dir}/{file_name}", table, f"{raw_root}/{table}.parquet")
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not is_missing_path(err):
                 raise
             log.warning("raw export for %s not found in %s; skipped", table, source_dir)
             continue
         seconds = time.monotonic() - started
-        _record_load(spark, raw_root, load_id, table, rows)
+        _record_load(spark, raw_root, load_id, table, rows, malformed)
         results.append((table, rows, seconds))
     return counts_frame(spark, results, "table_name string, rows bigint, seconds double")
 
 
-def _record_load(spark: SparkSession, raw_root: str, load_id: str, table: str, rows: int) -> None:
-    entry = spark.createDataFrame([(load_id, table, rows)], "load_id string, table_name string, rows bigint")
+def _record_load(
+    spark: SparkSession, raw_root: str, load_id: str, table: str, rows: int | None = None, malformed: int | None = None
+) -> None:
+    """Replace the table's entry in the load log; without rows the table is open."""
+    schema = "load_id string, table_name string, rows bigint, malformed bigint"
+    entry = spark.createDataFrame([(load_id, table, rows, malformed)], schema)
     write_table(entry, f"{raw_root}/_load_log", partition_by=["table_name"], dynamic_partitions=True)
 
 
@@ -127,9 +141,12 @@ def load_log(spark: SparkSession, raw_root: str, load_id: str) -> DataFrame:
     """Tables already completed by the given load (empty if there is no log)."""
     try:
         log_df = spark.read.parquet(f"{raw_root.rstrip('/')}/_load_log")
-    except AnalysisException:
-        return spark.createDataFrame([], "table_name string, rows bigint")
-    return log_df.where(F.col("load_id") == load_id).select("table_name", "rows")
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return spark.createDataFrame([], "table_name string, rows bigint, malformed bigint")
+    done = (F.col("load_id") == load_id) & F.col("rows").isNotNull()
+    return log_df.where(done).select("table_name", "rows", "malformed")
 
 
 def resume_ingest(

@@ -85,7 +85,3 @@ class RawTables:
     @cached_property
     def geolocation(self) -> DataFrame:
         return self.table("geolocation")
-
-
-def read_raw(spark: SparkSession, root: str) -> RawTables:
-    return RawTables(spark, root)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/supplyscore/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been stored there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of, sort_key
@@ -15,7 +16,7 @@ def same(a, b):
     assert sorted(rows_of(a.collect()), key=sort_key) == sorted(rows_of(b.collect()), key=sort_key)
 
 
-def test_merge_equals_full_rebuild(spark, odd):
+def test_merge_equals_full_rebuild(spark, odd, monkeypatch):
     work = run_dir(spark, "test-incremental")
     full = RawTables(spark, odd)
     batch = {}
@@ -29,7 +30,19 @@ def test_merge_equals_full_rebuild(spark, odd):
     incremental.store_facts(Model.from_path(spark, f"{work}/raw"), mart_root, buckets=8)
     new_rows = RawTables.from_frames(spark, **batch)
     rebuilt = Model(full)
-    for attempt in range(2):  # the second run replays the same batch, as after a stop
+
+    def stop_while_replacing(df, path, **options):
+        if path == f"{mart_root}/fact_order_items":
+            raise RuntimeError("stopped")
+        if path == f"{mart_root}/fact_orders":  # a bucket is gone and its new rows are not there yet
+            df = df.where("false").unionByName(df.limit(1))
+        return write_table(df, path, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "write_table", stop_while_replacing)
+        with pytest.raises(RuntimeError):
+            incremental.merge_batch(spark, f"{work}/raw", mart_root, new_rows, batch_id=7, buckets=8)
+    for attempt in range(2):  # the first run finishes the stopped merge, the second replays it
         counts = {r["table_name"]: r["rows"] for r in incremental.merge_batch(
             spark, f"{work}/raw", mart_root, new_rows, batch_id=7, buckets=8).collect()}
         for name in ("fact_orders", "fact_order_items"):

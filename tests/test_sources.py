@@ -38,7 +38,7 @@ def test_export_starts_with_byte_order_mark_and_header(spark, awkward):
     csv_source.write_csv(awkward.coalesce(1), path)
     text = spark.read.text(path, wholetext=True).collect()[0][0]
     assert text.startswith("﻿review_id,order_id")
-    back = csv_source.read_raw_csv(spark, path, multiline=True)
+    back = csv_source.read_raw_csv(spark, path)
     assert back.columns == COLS.split()
     assert back.where(F.col("review_score") == "NA").count() == 1  # NA stays text
 
@@ -85,3 +85,37 @@ def test_resume_finishes_a_stopped_load(spark, awkward):
     assert result == {"purchase_orders": 20, "order_reviews": 5}
     assert spark.read.parquet(f"{raw_root}/order_reviews.parquet").count() == 5
     assert spark.read.parquet(f"{raw_root}/purchase_orders.parquet").count() == 20
+
+
+def test_resume_reloads_a_table_that_a_second_load_left_half_written(spark, monkeypatch):
+    work = run_dir(spark, "test-second-load")
+    folder, raw_root = f"{work}/export", f"{work}/raw"
+    orders = spark.createDataFrame([(f"o{i}",) for i in range(20)], "order_id string")
+    _export(spark, folder, {"purchase_orders": orders})
+    csv_source.ingest_raw_files(spark, folder, raw_root)
+    _export(spark, folder, {"purchase_orders": orders.union(spark.createDataFrame([("new",)], "order_id string"))})
+
+    def stop_half_way(df, target, **options):
+        if "purchase_orders" in target:
+            write_table(df.limit(3), target)
+            raise RuntimeError("stopped")
+        return write_table(df, target, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(csv_source, "write_table", stop_half_way)
+        with pytest.raises(RuntimeError):
+            csv_source.ingest_raw_files(spark, folder, raw_root)
+    result = [tuple(r) for r in csv_source.resume_ingest(spark, folder, raw_root).collect()]
+    assert result == [("purchase_orders", 21)]
+    assert spark.read.parquet(f"{raw_root}/purchase_orders.parquet").count() == 21
+
+
+def test_line_breaks_stay_in_every_table_and_malformed_records_are_counted(spark):
+    work = run_dir(spark, "test-malformed")
+    lines = ['customer_id,customer_city', 'c1,"two\nlines"', "c2,city,surplus", "c3"]
+    text = spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1)
+    text.write.text(f"{work}/export/shop_customers.csv")
+    csv_source.ingest_raw_files(spark, f"{work}/export", f"{work}/raw", load_id="L")
+    rows = {r[0]: r[1] for r in spark.read.parquet(f"{work}/raw/shop_customers.parquet").collect()}
+    assert rows == {"c1": "two\nlines", "c2": "city", "c3": None}
+    assert [tuple(r) for r in csv_source.load_log(spark, f"{work}/raw", "L").collect()] == [("shop_customers", 3, 2)]
