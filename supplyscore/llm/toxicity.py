@@ -18,6 +18,7 @@ from supplyscore.llm.corpus import byte_table, split_words, text_udf
 HASH_BITS = 20
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 MAX_TRAINING_ROWS = 20_000
+MIN_GAIN = 6.0  # log-likelihood ratio that chance alone gives one term in two thousand
 
 
 def term_slots(text: str | None) -> np.ndarray:
@@ -61,9 +62,8 @@ def telling_terms(rows: list[np.ndarray], labels: np.ndarray, count: int) -> np.
     share = (toxic + clean) / len(labels)
     gain = part(toxic, n1 * share) + part(clean, n0 * share)
     gain += part(n1 - toxic, n1 * (1 - share)) + part(n0 - clean, n0 * (1 - share))
-    gain[(toxic + clean) < 3] = 0
     best = np.argsort(-gain, kind="stable")[:count]
-    return best[gain[best] > 0]
+    return best[gain[best] >= MIN_GAIN]
 
 
 def fit(
