@@ -27,7 +27,7 @@ BLOCK_IDS = 2048
 ROW_BYTES = 6 << 20  # text held by one row of a file
 KEPT_RUNS = 300_000
 FILE_COLUMNS = (
-    "part int, position int, n_ids long, doc_ids array<long>, doc_sizes array<long>, "
+    "part int, position int, ids_before long, n_ids long, doc_ids array<long>, doc_sizes array<long>, "
     "blocks binary, block_bytes array<int>, block_crc32 array<long>"
 )
 
@@ -74,13 +74,13 @@ def load_encoder(path: str) -> IdEncoder:
     return IdEncoder(path)
 
 
-def pack(part: int, position: int, ids: list[int | None], encoded: list[bytes]) -> tuple:
-    """One row of a file: the ids of some documents, cut into coded blocks."""
+def pack(part: int, position: int, before: int, ids: list[int | None], encoded: list[bytes]) -> tuple:
+    """One row of a file: the ids of some documents, cut into coded blocks; `before` counts those of earlier rows."""
     end = np.array([END_ID], "<u2").tobytes()
     stream = np.frombuffer(b"".join([x for e in encoded for x in (e, end)]), "<u2")
     blocks = encode_blocks([stream[i : i + BLOCK_IDS] for i in range(0, len(stream), BLOCK_IDS)])
     sizes = [len(e) // 2 + 1 for e in encoded]
-    return part, position, len(stream), ids, sizes, b"".join(blocks), [*map(len, blocks)], [*map(zlib.crc32, blocks)]
+    return part, position, before, len(stream), ids, sizes, b"".join(blocks), [*map(len, blocks)], [*map(zlib.crc32, blocks)]
 
 
 def unpack(row) -> np.ndarray:
@@ -103,6 +103,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, position = load_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        before = 0
         names = [c.split()[0] for c in FILE_COLUMNS.split(", ")]
         for batch in batches:
             texts = ["" if t is None else t for t in batch["text"]]
@@ -111,9 +112,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
             for i, text in enumerate(texts):
                 size += len(text)
                 if size >= ROW_BYTES or i == len(texts) - 1:
-                    row = pack(part, position, ids[begin : i + 1], encoder.encode(texts[begin : i + 1]))
+                    row = pack(part, position, before, ids[begin : i + 1], encoder.encode(texts[begin : i + 1]))
                     yield pd.DataFrame([row], columns=names)
-                    begin, size, position = i + 1, 0, position + 1
+                    begin, size, position, before = i + 1, 0, position + 1, before + row[3]
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
@@ -136,28 +137,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.itertuples():
                 ids, ends = unpack(row).astype("<u4"), np.cumsum(row.doc_sizes)
                 starts = ends - row.doc_sizes
+                before = row.part_before + row.ids_before
                 yield pd.DataFrame(
                     {
-                        "part": row.part,
-                        "position": row.position,
                         "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.doc_ids], "Int64"),
-                        "start": starts,
+                        "start": starts + before,
                         "n_tokens": row.doc_sizes,
                         "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends)],
                     }
                 )
 
     files = spark.read.schema(FILE_COLUMNS).parquet(path)
-    rows = files.mapInPandas(
-        run, "part int, position int, doc_id long, start long, n_tokens long, ids binary"
-    )
-    # One row per part, so this window is as long as the list of partitions.
+    # One row per part, of which there are as many as the writer had partitions.
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("part", before.alias("parts_before"))
-    inside = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    places = files.select("part", "position", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("rows_before"))
-    places = places.join(parts, "part").select("part", "position", (F.col("parts_before") + F.col("rows_before")).alias("before"))
-    return rows.join(places, ["part", "position"]).select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"
-    )
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_before"))
+    return files.join(F.broadcast(parts), "part").mapInPandas(run, "doc_id long, start long, n_tokens long, ids binary")
