@@ -5,6 +5,7 @@ Two tables predict the next id: the one that last followed the two ids before it
 as "order 2 was right", "order 1 was right", or by its size class and its place in
 that class. The chance of each case mixes two adaptive counts: one over the whole
 block (order 0), and one for how well both predictions have held in their contexts.
+Counts grow with every id; the chances drawn from them are renewed every few ids.
 
 Every block starts afresh and can be decoded alone. Many blocks are coded side by
 side, one array element each, so a step costs a few array operations.
@@ -16,14 +17,24 @@ import numpy as np
 
 MAX_ID = 1 << 16
 SLOTS = 1024  # entries of a prediction table
-EDGES = np.array([0, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 16384, 32768, MAX_ID])
-CLASS = np.repeat(np.arange(len(EDGES) - 1), np.diff(EDGES)).astype(np.int64)
+EDGES = np.array([0, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 12288, 16384, 24576, 32768, 49152, MAX_ID])
+CLASS = np.repeat(np.arange(len(EDGES) - 1), np.diff(EDGES))
 SHIFT = np.log2(np.diff(EDGES)).astype(np.uint64)
-CASES = 2 + len(SHIFT)
+CASES = 2 + len(SHIFT)  # 16, found in four halvings
+BOUNDS = CASES + 1
 TRUST = 3  # 0: no prediction yet, 1: new or just wrong, 2: right the last time
+CHANCE_BITS = 15
+RENEW = 256  # ids between new chances; at the start of a block they are renewed at every power of two
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
-ABOVE = np.tril(np.ones((CASES + 1, CASES), np.int32), -1).T.copy()  # row c: 1 for every bound above case c
+CHANCE = np.uint64(CHANCE_BITS)
+# By id: the case of an id that was not predicted, the bits of its place in the class, and the place.
+ID_CASE = CLASS + 2
+ID_SHIFT = SHIFT[CLASS]
+ID_PLACE = (np.arange(MAX_ID) - EDGES[CLASS]).astype(np.uint64)
+# By case, for decoding.
+CASE_SHIFT = np.concatenate([[0, 0], SHIFT]).astype(np.uint64)
+CASE_EDGE = np.concatenate([[0, 0], EDGES[:-1]])
 
 
 class Model:
@@ -31,36 +42,38 @@ class Model:
 
     def __init__(self, lanes: int):
         self.lane = np.arange(lanes)
-        self.order2 = np.full(lanes * SLOTS, 0, np.int32)  # trust << 16 | id
-        self.order1 = np.full(lanes * SLOTS, 0, np.int32)
-        start = np.arange(CASES + 1, dtype=np.int32)
-        self.block_counts = np.tile(start, (lanes, 1))
-        self.trust_counts = np.tile(start, (lanes * TRUST * TRUST, 1))
-        self.last = np.zeros((2, lanes), np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the first n blocks: cumulative counts of the cases, and the ids of order 2 and 1."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        base = self.lane[:n] * SLOTS
-        self.at2 = base + ((one * 40503 + two * 30011 >> 4) & (SLOTS - 1))
-        self.at1 = base + ((one * 40503 >> 3) & (SLOTS - 1))
+        self.order2 = np.zeros(lanes * SLOTS, np.int32)  # trust << 16 | id
+        self.order1 = np.zeros(lanes * SLOTS, np.int32)
+        self.counts = np.zeros(lanes * TRUST * TRUST * CASES, np.int32)
+        self.last, self.second_last = np.zeros((2, lanes), np.int64)
+
+    def renew(self) -> None:
+        """Bounds of the cases in 1 << CHANCE_BITS, for each block and trust in the predictions."""
+        counts = self.counts.reshape(len(self.lane), TRUST * TRUST, CASES)
+        sums = np.cumsum(4 * counts + counts.sum(1, keepdims=True) + 1, axis=2, dtype=np.int64)
+        bounds = np.zeros((*counts.shape[:2], BOUNDS), np.uint64)
+        bounds[..., 1:] = sums * ((1 << CHANCE_BITS) - CASES) // sums[..., -1:] + np.arange(1, BOUNDS)
+        self.bounds = bounds.ravel()
+
+    def predict(self, step: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the first n blocks: where their bounds start, and the ids of order 2 and 1."""
+        if step % RENEW == 0 or step & (step - 1) == 0:
+            self.renew()
+        one, base = self.last[:n] * 40503, self.lane[:n] * SLOTS
+        self.at2 = base + ((one + self.second_last[:n] * 30011 >> 4) & (SLOTS - 1))
+        self.at1 = base + ((one >> 3) & (SLOTS - 1))
         second, first = self.order2.take(self.at2), self.order1.take(self.at1)
         self.row = (self.lane[:n] * TRUST + (second >> 16)) * TRUST + (first >> 16)
-        counts = self.trust_counts.take(self.row, axis=0)
-        self.seen = counts, second & 0xFFFF, first & 0xFFFF
         # A slot without a prediction holds id 0, which it then predicts.
-        return counts + self.block_counts[:n], *self.seen[1:]
-
-    def update(self, n: int, ids: np.ndarray, case: np.ndarray) -> None:
-        counts, second, first = self.seen
-        above = ABOVE.take(case, axis=0)
-        self.block_counts[:n] += above
-        above *= 4
-        self.trust_counts[self.row] = counts + above
+        self.guesses = second & 0xFFFF, first & 0xFFFF
+        return self.row * BOUNDS, *self.guesses
+
+    def update(self, ids: np.ndarray, case: np.ndarray) -> None:
+        second, first = self.guesses
+        self.counts[self.row * CASES + case] += 1
         self.order2[self.at2] = ids + (1 + (second == ids) << 16)
         self.order1[self.at1] = ids + (1 + (first == ids) << 16)
-        self.last[1, :n] = self.last[0, :n]
-        self.last[0, :n] = ids
+        self.second_last, self.last = self.last, ids
 
 
 def lengths_at(sizes: np.ndarray, steps: int) -> np.ndarray:
@@ -81,21 +94,18 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     model = Model(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out, filled = np.zeros((lanes, steps + 2), "<u4"), np.zeros(lanes, np.int64)
-    for now, n in zip(ids, lengths_at(sizes, steps)):
+    for step, (now, n) in enumerate(zip(ids, lengths_at(sizes, steps))):
         now = now[:n]
-        counts, second, first = model.predict(n)
-        group = CLASS[now]
-        case = np.where(now == second, 0, np.where(now == first, 1, 2 + group))
-        rows = model.lane[:n]
-        begin = counts[rows, case].astype(np.uint64)
-        size = counts[rows, case + 1].astype(np.uint64) - begin
-        unit = span[:n] // counts[:, CASES].astype(np.uint64)
+        start, second, first = model.predict(step, n)
+        case = np.where(now == second, 0, np.where(now == first, 1, ID_CASE.take(now)))
+        begin = model.bounds.take(start + case)
+        size = model.bounds.take(start + case + 1) - begin
+        unit = span[:n] >> CHANCE
         a, s = low[:n] + unit * begin, unit * size
         # The place in the class; a right prediction needs none.
         literal = case >= 2
-        shift = np.where(literal, SHIFT[group], 0).astype(np.uint64)
-        s >>= shift
-        a += s * np.where(literal, now - EDGES[group], 0).astype(np.uint64)
+        s >>= ID_SHIFT.take(now) * literal
+        a += s * (ID_PLACE.take(now) * literal)
         small = np.flatnonzero(s <= LOW_WORD)
         if len(small):
             x, y = a[small], s[small]
@@ -104,7 +114,7 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
             filled[small] += 1
             a[small], s[small] = x << WORD, y << WORD
         low[:n], span[:n] = a, s
-        model.update(n, now, case)
+        model.update(now, case)
     rows = np.arange(lanes)
     out[rows, filled], out[rows, filled + 1] = low >> WORD, low & LOW_WORD
     coded: list[bytes] = [b""] * lanes
@@ -128,20 +138,20 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     code, used = words[:, 0] << WORD | words[:, 1], np.full(lanes, 2)
     out = np.zeros((steps, lanes), np.int64)
     for step, n in enumerate(lengths_at(size_of, steps)):
-        counts, second, first = model.predict(n)
-        rows = model.lane[:n]
-        unit = span[:n] // counts[:, CASES].astype(np.uint64)
-        place = ((code[:n] - low[:n]) // unit).astype(np.int64)
-        case = (counts[:, 1:CASES] <= place[:, None]).sum(1)
-        begin = counts[rows, case].astype(np.uint64)
-        size = counts[rows, case + 1].astype(np.uint64) - begin
-        a, s = low[:n] + unit * begin, unit * size
-        literal = case >= 2
-        group = np.where(literal, case - 2, 0)
-        s >>= np.where(literal, SHIFT[group], 0).astype(np.uint64)
-        offset = np.where(literal, (code[:n] - a) // s, 0).astype(np.uint64)
+        start, second, first = model.predict(step, n)
+        unit = span[:n] >> CHANCE
+        place = (code[:n] - low[:n]) // unit
+        at = start
+        for half in (8, 4, 2, 1):
+            at = at + half * (model.bounds.take(at + half) <= place)
+        case = at - start
+        begin = model.bounds.take(at)
+        a, s = low[:n] + unit * begin, unit * (model.bounds.take(at + 1) - begin)
+        s >>= CASE_SHIFT.take(case)
+        offset = (code[:n] - a) // s * (case >= 2)
         a += s * offset
-        now = np.where(case == 0, second, np.where(case == 1, first, EDGES[group] + offset.astype(np.int64)))
+        literal = CASE_EDGE.take(case) + offset.astype(np.int64)
+        now = np.where(case == 0, second, np.where(case == 1, first, literal)).astype(np.int64)
         out[step, :n] = now
         small = np.flatnonzero(s <= LOW_WORD)
         if len(small):
@@ -151,7 +161,7 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
             used[small] += 1
             a[small], s[small] = x << WORD, y << WORD
         low[:n], span[:n] = a, s
-        model.update(n, now, case)
+        model.update(now, case)
     ids: list[np.ndarray] = [out[:0, 0]] * lanes
     for lane, i in enumerate(order):
         ids[i] = out[: size_of[lane], lane]

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,19 +26,37 @@ from supplyscore.llm.id_coder import MAX_ID, decode_blocks, encode_blocks
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 2048
-ROW_BYTES = 6 << 20  # text held by one row of a file
-KEPT_RUNS = 300_000
+ROW_BYTES = 16 << 20  # text held by one row of a file
+KEPT_WORDS = 1_000_000  # about 200 MB
+CALL_WORDS = 1000
 FILE_COLUMNS = (
     "part int, position int, ids_before long, n_ids long, doc_ids array<long>, doc_sizes array<long>, "
     "blocks binary, block_bytes array<int>, block_crc32 array<long>"
 )
 
-# Where white space is cut into words in a way that depends on more than one space.
-UNEVEN_SPACE = re.compile(r"\s \s|\s \Z")
+# White space that is cut into words in a way that depends on more than one space, and the mark between runs.
+SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x{85}]"
+UNEVEN_SPACE = rf"{SPACE} (?:{SPACE}|\z)|\x00"
+# A vocabulary of this kind always cuts a letter or digit from the sign after it; the apostrophe may belong to a short form.
+SIGN_AFTER_WORD = r"([\pL\pN])([^\pL\pN\pZ\x00-\x20'\x7F-\x{A0}])"
+
+
+def pick(values: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slices of `values` that `codes` name, one after the other, and their offsets."""
+    sizes = np.diff(offsets)[codes]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(ends[-1]) + np.repeat(offsets[codes] - ends[:-1], sizes)], ends
+
+
+def spread(parts: pa.ListArray, encode: Callable[[pa.Array], tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of lists of strings, and their offsets. `encode` gives those of distinct strings."""
+    strings = parts.flatten().dictionary_encode()
+    ids, offsets = pick(*encode(strings.dictionary), strings.indices.to_numpy())
+    return ids, offsets[parts.offsets.to_numpy()]
 
 
 class IdEncoder:
-    """Ids of whole texts by the tokenizers library, which only meets each run of characters once.
+    """Ids of whole texts by the tokenizers library, which rarely meets a word twice.
 
     Byte-level vocabularies cut a text before every space that a word follows, so runs
     between spaces can be encoded apart; texts where that does not hold, or that
@@ -46,27 +66,56 @@ class IdEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.word_tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for tokenizer in (self.tokenizer, self.word_tokenizer):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > MAX_ID:
             raise ValueError(f"the file format holds ids below {MAX_ID}")
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([UNEVEN_SPACE.pattern, *map(re.escape, special)]))
-        self.runs: dict[str, bytes] = {}
-
-    def library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u2").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.whole = "|".join([UNEVEN_SPACE, *map(re.escape, special)])
+        # Splits the ids of many words that are encoded in one call.
+        self.word_tokenizer.add_special_tokens(["\0"])
+        self.mark = self.word_tokenizer.token_to_id("\0")
+        self.words: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that were not met before."""
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        for i in range(0, len(words), CALL_WORDS):
+            some = words[i : i + CALL_WORDS]
+            ids = np.array(self.word_tokenizer.encode_batch_fast(["\0".join(some)], add_special_tokens=False)[0].ids, np.int64)
+            marks = np.flatnonzero(ids == self.mark)
+            data = ids.astype("<u2").tobytes()
+            begins, ends = [0, *(2 * marks + 2).tolist()], [*(2 * marks).tolist(), len(data)]
+            self.words.update((word, data[a:b]) for word, a, b in zip(some, begins, ends))
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = words.to_pylist()
+        found = [*map(self.words.get, words)]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if new:
+            self.learn([words[i] for i in new])
+            for i in new:
+                found[i] = self.words[words[i]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        return np.frombuffer(b"".join(found), "<u2"), np.concatenate([[0], np.cumsum(sizes)])
+
+    def encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.replace_substring_regex(runs, SIGN_AFTER_WORD, "\\1\0\\2")
+        return spread(pc.split_pattern(words, "\0"), self.encode_words)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as 16-bit integers."""
-        if len(self.runs) > KEPT_RUNS:
-            self.runs.clear()
-        cut = [None if self.whole.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
-        new = list({run for runs in cut if runs for run in runs if run not in self.runs})
-        self.runs.update(zip(new, self.library(new)))
-        get = self.runs.__getitem__
-        return [self.library([t])[0] if runs is None else b"".join(map(get, runs)) for t, runs in zip(texts, cut)]
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, self.whole)
+        runs = pc.replace_substring(pc.if_else(whole, "", column), " ", "\0 ")
+        ids, offsets = spread(pc.split_pattern(runs, "\0"), self.encode_runs)
+        encoded = [ids[a:b] for a, b in zip(offsets, offsets[1:])]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            encoded[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u2")
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -74,12 +123,12 @@ def load_encoder(path: str) -> IdEncoder:
     return IdEncoder(path)
 
 
-def pack(part: int, position: int, before: int, ids: list[int | None], encoded: list[bytes]) -> tuple:
+def pack(part: int, position: int, before: int, ids: list[int | None], encoded: list[np.ndarray]) -> tuple:
     """One row of a file: the ids of some documents, cut into coded blocks; `before` counts those of earlier rows."""
-    end = np.array([END_ID], "<u2").tobytes()
-    stream = np.frombuffer(b"".join([x for e in encoded for x in (e, end)]), "<u2")
+    end = np.array([END_ID], "<u2")
+    stream = np.concatenate([x for e in encoded for x in (e, end)])
     blocks = encode_blocks([stream[i : i + BLOCK_IDS] for i in range(0, len(stream), BLOCK_IDS)])
-    sizes = [len(e) // 2 + 1 for e in encoded]
+    sizes = [len(e) + 1 for e in encoded]
     return part, position, before, len(stream), ids, sizes, b"".join(blocks), [*map(len, blocks)], [*map(zlib.crc32, blocks)]
 
 
