@@ -7,13 +7,14 @@ come from `operators.measures`, so a rate means the same on every page.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscore.functions.parse import parse_int, parse_time
 from supplyscore.functions.rates import ratio, sorted_small, year_month
+from supplyscore.operators.item_sums import item_sums, pooled
 from supplyscore.operators.measures import (
     ITEM_MEASURE_COLUMNS,
     ORDER_MEASURE_COLUMNS,
@@ -89,20 +90,26 @@ def _monthly(fact: DataFrame, names: Sequence[str]) -> DataFrame:
     return aggregate(fact, names, [year_month("purchase_date").alias("year_month")])
 
 
-def monthly_sums(model: Model) -> DataFrame:
-    """Additive per-month sums of both facts over all data, one row per purchase month.
+def _whole_months(fact: DataFrame, model: Model, earlier: int) -> DataFrame:
+    """Rows of the period's months and of `earlier` months before them, with their `month_start`."""
+    start, end = model.settings.period
+    first = start.year * 12 + start.month - 1 - earlier
+    after = end.year * 12 + end.month
+    days = dt.date(first // 12, first % 12 + 1, 1), dt.date(after // 12, after % 12 + 1, 1) - dt.timedelta(days=1)
+    return in_period(fact, *days).withColumn("month_start", F.trunc("purchase_date", "month"))
 
-    Computed once per model and checkpointed (one row per month of the data's time
-    span); the monthly visuals, the year-on-year comparison and the rolling rate
-    all derive from it, since sums and counts add up across any set of months.
+
+def order_month_sums(model: Model, earlier: int = 2) -> DataFrame:
+    """Additive sums of the order fact, one row per purchase month of the period and `earlier` months before it.
+
+    Computed once per model and checkpointed (a row per month): the monthly visuals and the
+    rolling rate derive from it, since sums and counts add up across any set of months.
     """
 
     def build() -> DataFrame:
-        dot, hot = F.col("delivery_on_time"), F.col("handover_on_time")
-        month = F.trunc("purchase_date", "month").alias("month_start")
-        dated = F.col("purchase_date").isNotNull()
+        dot = F.col("delivery_on_time")
         late_days = F.when(dot == 0, F.col("days_late"))
-        orders = model.fact_orders.where(dated).groupBy(month).agg(
+        sums = _whole_months(model.fact_orders, model, earlier).groupBy("month_start").agg(
             F.count(F.lit(1)).alias("orders"),
             F.count_if(dot == 1).alias("on_time"),
             F.count(dot).alias("known"),
@@ -111,14 +118,24 @@ def monthly_sums(model: Model) -> DataFrame:
             F.sum(late_days.cast("bigint")).alias("late_days_sum"),
             F.count(late_days).alias("late_days_n"),
         )
-        items = model.fact_order_items.where(dated).groupBy(month).agg(
+        return reliable_checkpoint(sums)
+
+    return model.shared(("order_month_sums", *model.settings.period, earlier), build)
+
+
+def item_month_sums(model: Model) -> DataFrame:
+    """Additive sums of the item fact per purchase month of the period and the year before it."""
+
+    def build() -> DataFrame:
+        hot = F.col("handover_on_time")
+        sums = _whole_months(model.fact_order_items, model, 12).groupBy("month_start").agg(
             F.sum("price_brl").alias("revenue"),
             F.count_if(hot == 1).alias("handovers_on_time"),
             F.count(hot).alias("handovers_known"),
         )
-        return reliable_checkpoint(merge_by_key([orders, items], ["month_start"]))
+        return reliable_checkpoint(sums)
 
-    return model.shared(("monthly_sums",), build)
+    return model.shared(("item_month_sums", *model.settings.period), build)
 
 
 def _month_aligned(period: tuple[dt.date, dt.date]) -> bool:
@@ -126,17 +143,20 @@ def _month_aligned(period: tuple[dt.date, dt.date]) -> bool:
     return start.day == 1 and (end + dt.timedelta(days=1)).day == 1
 
 
-def _period_months(model: Model) -> DataFrame | None:
-    """The period's months with their sums, or None when the period cuts a month."""
+def _period_months(model: Model, *sums: Callable[[Model], DataFrame]) -> DataFrame | None:
+    """The period's months with the given monthly sums, or None when the period cuts a month."""
     if not _month_aligned(model.settings.period):
         return None
-    return _spine(model).join(monthly_sums(model), "month_start", "left")
+    months = _spine(model)
+    for build in sums:
+        months = months.join(build(model), "month_start", "left")
+    return months
 
 
 def monthly_otd(model: Model, target: float | None = None) -> DataFrame:
     """Customer and supplier on-time rate per month of the period, against the target."""
     target = model.settings.customer_otd_target if target is None else target
-    months = _period_months(model)
+    months = _period_months(model, order_month_sums, item_month_sums)
     if months is not None:
         rows = months.select(
             "year_month",
@@ -153,7 +173,7 @@ def monthly_otd(model: Model, target: float | None = None) -> DataFrame:
 
 def monthly_revenue(model: Model) -> DataFrame:
     """Revenue and orders per month of the period, empty months included."""
-    months = _period_months(model)
+    months = _period_months(model, order_month_sums, item_month_sums)
     if months is None:
         rev = _monthly(_items(model), ["revenue"])
         cnt = _monthly(_orders(model), ["orders"])
@@ -266,15 +286,16 @@ def cancellation_by_grain(model: Model) -> DataFrame:
 
 def category_performance(model: Model) -> DataFrame:
     """Items, revenue, supplier on-time and complaint rate per product category of the period."""
-    with_cat = _items(model).join(model.product_categories, "product_id", "left")
-    return aggregate(
-        with_cat, ["order_items", "revenue", "supplier_otd", "supplier_complaint_rate"], ["category"]
-    ).orderBy(F.col("order_items").desc(), F.col("category").asc_nulls_first())
+    per_product = item_sums(_items(model), ["product_id"]).join(model.product_categories, "product_id", "left")
+    figures = pooled("order_items", "revenue", "supplier_otd", "supplier_complaint_rate")
+    return per_product.groupBy("category").agg(*figures).orderBy(
+        F.col("order_items").desc(), F.col("category").asc_nulls_first()
+    )
 
 
 def revenue_yoy_by_month(model: Model) -> DataFrame:
     """Monthly revenue beside the same calendar month a year earlier, and the change."""
-    monthly = monthly_sums(model).select("month_start", "revenue")
+    monthly = item_month_sums(model).select("month_start", "revenue")
     prior = monthly.select(
         F.add_months("month_start", 12).alias("month_start"), F.col("revenue").alias("revenue_py")
     )
@@ -295,7 +316,7 @@ def revenue_yoy_by_month(model: Model) -> DataFrame:
 
 def rolling_otd_3m(model: Model, months: int = 3) -> DataFrame:
     """Customer on-time rate pooled over each month and the months before it."""
-    monthly = monthly_sums(model).select(
+    monthly = order_month_sums(model, earlier=max(2, months - 1)).select(
         "month_start", F.col("on_time").alias("on_time_3m"), F.col("known").alias("known_3m")
     )
     pooled = trailing_months(monthly, ["on_time_3m", "known_3m"], months)
@@ -316,7 +337,7 @@ def complaint_lift(model: Model) -> DataFrame:
 
 def lead_time_trend(model: Model) -> DataFrame:
     """Mean lead time, mean delay of late orders, on-time rate and orders per month."""
-    months = _period_months(model)
+    months = _period_months(model, order_month_sums)
     if months is not None:
         rows = months.select(
             "year_month",
@@ -391,12 +412,11 @@ def regional_role_view(model: Model, state: str = "PQ") -> DataFrame:
 
 def seller_state_slice(model: Model, state: str = "PQ") -> DataFrame:
     """Headline figures under a seller-state filter: it narrows items, not orders."""
-    from supplyscore.operators.slicing import slice_model
-
-    sliced = slice_model(model, sellers=F.col("state") == F.lit(state))
+    sellers = model.seller_places.where(F.col("state") == F.lit(state)).select("seller_id")
+    per_seller = item_sums(_items(model), ["seller_id"]).join(sellers, "seller_id", "left_semi")
     row = merge_by_key(
-        [aggregate(_orders(sliced), ["orders", "customer_otd"]),
-         aggregate(_items(sliced), ["order_items", "revenue", "supplier_otd"])],
+        [aggregate(_orders(model), ["orders", "customer_otd"]),
+         per_seller.agg(*pooled("order_items", "revenue", "supplier_otd"))],
         [],
     )
     return row.select("orders", "customer_otd", "order_items", "revenue", "supplier_otd")

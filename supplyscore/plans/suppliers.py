@@ -379,9 +379,9 @@ def abc_class_transitions(
 
 def state_filtered_abc(model: Model, state: str = "PQ") -> DataFrame:
     """ABC ranking among the sellers of one state only (their own total)."""
-    ids = model.seller_places.where(F.col("state") == F.lit(state)).select("seller_id")
-    items = period_items(model).join(ids, "seller_id", "left_semi")
-    members = seller_members(items, ids).where(F.col("seller_id").isNotNull())
+    # Items are summed per seller before the state narrows the sellers.
+    places = model.seller_places.select("seller_id", "state")
+    members = seller_members(period_items(model), places).where(F.col("state") == F.lit(state)).drop("state")
     ranked = classify_revenue(members, settings=model.settings)
     return ranked.select(
         "seller_id", "revenue", "revenue_rank", "cumulative_share", "abc_class"

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyscore.operators import profiling
+from supplyscore.operators import findings, profiling
 from supplyscore.operators.quality import dq_score as _dq_score
 from supplyscore.operators.quality import dq_summary
-from supplyscore.plans import mart, reconcile, reports, suppliers
+from supplyscore.plans import cube, lanes, mart, reconcile, reports, supplier_months, suppliers
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RAW_TABLES
 from supplyscore.sources.storage import run_dir
@@ -355,6 +355,31 @@ def review_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_delay_profile(_model(spark, data_dir))
 
 
+def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records behind each failed quality check, to correct them at the source."""
+    return findings.quality_findings(_model(spark, data_dir))
+
+
+def supplier_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each relevant seller gets slower and less punctual in its busy months."""
+    return supplier_months.supplier_capacity_check(_model(spark, data_dir))
+
+
+def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures of the red A-sellers as a group, by the stored segments."""
+    return supplier_months.segment_monthly_trend(_model(spark, data_dir), supplier_segments(spark, data_dir))
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures for every combination of quarter, customer state, category and stored ABC segment."""
+    return cube.kpi_cube(_model(spark, data_dir), supplier_segments(spark, data_dir))
+
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, time in transit and late deliveries from seller state to customer state."""
+    return lanes.delivery_lanes(_model(spark, data_dir))
+
+
 # ---- complaint risk ----------------------------------------------------------------------
 def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the complaint risk model and report held-out quality and feature weights."""
