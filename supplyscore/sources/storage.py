@@ -2,8 +2,8 @@
 
 Jobs write below the shared folder the cluster names in `spark.checkpoint.dir`,
 so every executor sees the same files and a lost executor loses nothing. Each run
-gets its own sub-folder. A machine-local scratch folder is only created when the
-session names no shared folder at all (a local test session).
+gets its own sub-folder. A session that runs on one machine and names no folder gets a
+scratch folder there; on a cluster the folder must be named.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="supplyscore-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -40,6 +40,14 @@ def test_date_filter_prunes_years_and_is_pushed(snapshot):
     assert "ReadSchema: struct<purchase_date:date,price_brl:decimal(12,2)>" in explained
 
 
+def test_monthly_sums_read_only_the_years_they_need(snapshot):
+    for fact, earlier in ((snapshot.fact_orders, 2), (snapshot.fact_order_items, 12)):
+        df = reports._whole_months(fact, snapshot, earlier).groupBy("month_start").count()
+        explained = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        assert re.search(r"PartitionFilters: \[.*purchase_year", explained)
+        assert re.search(r"PushedFilters: \[.*purchase_date", explained)
+
+
 def test_seller_figures_combine_before_the_shuffle(spark, sf001):
     from supplyscore.operators.ranking import seller_members
 

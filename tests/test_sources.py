@@ -119,3 +119,14 @@ def test_line_breaks_stay_in_every_table_and_malformed_records_are_counted(spark
     rows = {r[0]: r[1] for r in spark.read.parquet(f"{work}/raw/shop_customers.parquet").collect()}
     assert rows == {"c1": "two\nlines", "c2": "city", "c3": None}
     assert [tuple(r) for r in csv_source.load_log(spark, f"{work}/raw", "L").collect()] == [("shop_customers", 3, 2)]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from supplyscore.sources.storage import shared_dir
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
