@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscore.operators import findings, profiling
 from supplyscore.operators.quality import dq_score as _dq_score
 from supplyscore.operators.quality import dq_summary
-from supplyscore.plans import cube, lanes, mart, reconcile, reports, supplier_months, suppliers
+from supplyscore.plans import complaint_cost, cube, lanes, mart, reconcile, reports, supplier_months, suppliers
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RAW_TABLES
 from supplyscore.sources.storage import run_dir
@@ -380,6 +380,11 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.delivery_lanes(_model(spark, data_dir))
 
 
+def supplier_complaint_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries and extra complaints that follow each seller's late handovers."""
+    return complaint_cost.supplier_complaint_cost(_model(spark, data_dir))
+
+
 # ---- complaint risk ----------------------------------------------------------------------
 def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the complaint risk model and report held-out quality and feature weights."""

@@ -14,6 +14,7 @@ from supplyscore import queries
 from supplyscore.operators.findings import quality_findings
 from supplyscore.operators.measures import aggregate, in_period
 from supplyscore.plans import reports
+from supplyscore.plans.complaint_cost import supplier_complaint_cost
 from supplyscore.plans.cube import kpi_cube
 from supplyscore.plans.lanes import delivery_lanes
 from supplyscore.plans.model import Model
@@ -127,3 +128,12 @@ def test_order_trends_never_read_items(spark, odd):
     model = Model.from_path(spark, odd)
     model.__dict__["fact_order_items"] = None
     assert reports.rolling_otd_3m(model).count() == reports.lead_time_trend(model).count() == 20
+
+
+def test_complaint_cost(spark, small, odd):
+    # o2 was handed over and delivered late and drew a complaint; on time, no order did.
+    assert [tuple(r) for r in supplier_complaint_cost(small).collect()] == [("s3", 1, 1, 1, 1.0)]
+    model = Model.from_path(spark, odd)
+    (usual,) = aggregate(in_period(model.fact_orders, *model.settings.period), ["complaint_rate_on_time"]).first()
+    for row in queries.supplier_complaint_cost(spark, odd).collect():
+        assert row.extra_complaints == pytest.approx(row.complaints - row.reviewed_orders * usual, abs=1e-6)
