@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from supplyscore.llm.bpe import encode_texts, vocabulary_path
 from supplyscore.llm.id_coder import decode_blocks, encode_blocks
-from supplyscore.llm.token_files import END_ID, VOCABULARY, read_token_files, write_token_files
+from supplyscore.llm.token_files import END_ID, VOCABULARY, IdEncoder, read_token_files, write_token_files
 from supplyscore.sources.storage import run_dir
 
 TEXTS = [
@@ -51,6 +51,15 @@ def test_token_files_hold_all_ids_in_order(spark, docs):
         start += len(ids)
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts():
+    encoder, random = IdEncoder(vocabulary_path(name=VOCABULARY)), np.random.default_rng(1)
+    signs = [*"  \n\t\r\0'.,;!-_aZst19", "'ll", "é", "é", "́", "²", "½", "日", "。", "😀", "\x1c", "\x7f", "\x85", "\xa0", "\u200b", "\u2028", "\u3000"]
+    texts = ["".join(random.choice(signs, n)) for n in random.integers(0, 12, 20000)]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, a, b in zip(texts, encoder.encode(texts), whole, strict=True) if a.tolist() != b.ids]
+    assert not wrong
+
+
 def test_damaged_block_is_found(spark, docs):
     from pyspark.sql import functions as F
 
