@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from supplyscore.llm import fingerprint, toxicity
 from supplyscore.llm.decontaminate import find_overlaps
-from supplyscore.llm.licences import find_notices, scan_licences
+from supplyscore.llm.licences import find_notices, scan_licences, summarise, whole_library
 from supplyscore.llm.secret_scan import describe, find_secrets, redact, scan_secrets
 
 # Credentials made up for the test.
@@ -48,6 +49,32 @@ def test_licences_by_word():
     assert find_notices(None) == (0, [], {})
 
 
+LICENCES = {
+    "Released under the MIT License.": "mit",
+    "This work is licensed under the MIT License": "mit",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+    "Distributed under the terms of the GNU Lesser General Public License": "gpl,lgpl-notice",
+    "This work is licensed under the Unheard-of License, version 3.": "",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+}
+
+
+@pytest.mark.parametrize("text", LICENCES)
+def test_licence_is_told_from_others(text):
+    assert summarise(text)[5] == LICENCES[text]
+
+
+def test_whole_licence_texts_with_replaced_words():
+    rnd = random.Random(7)
+    for label in whole_library().labels:
+        words = files("supplyscore.llm").joinpath("licence_texts", f"{label}.txt").read_text("utf-8").split()
+        for changed in (words, [w if rnd.random() > 0.03 else "changed" for w in words]):
+            cover = find_notices("before it " + " ".join(changed) + " after it").cover
+            assert {name for name, share in cover.items() if share >= 0.35} == {label}, label
+
+
 def made_up_text(rnd, n):
     return " ".join("".join(rnd.choice("abcdefg") for _ in range(rnd.randint(2, 7))) for _ in range(n))
 
