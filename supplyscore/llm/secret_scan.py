@@ -26,25 +26,36 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
+    r"(?:[a-z]*[=/_-])*[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"  # UUID, also after words of a path or a name
     r"|.*(?:example|placeholder|xxxxxx|abcdefgh|12345678).*"
     r"|[a-z]+(?:[-_/][a-z0-9]{1,12})+",  # words joined to a path or an identifier
     re.I,
 )
 WINDOW = 20
 # Entropy in bits a character that a window must reach, by class of the whole string.
-LIMITS = {"hex": 2.9, "mixed": 3.7}
+LIMITS = {"hex": 2.9, "mixed": 3.7, "small": 3.4, "capital": 3.3}
+# Words reach the limits of a single case too. In random strings letters and digits also stand side by side often.
+BESIDE = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
+MIN_BESIDE = 3
 _TERM = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
 
 
 def character_class(text: str) -> str | None:
-    """`hex`, `mixed` (capitals, small letters and digits), or None for words and plain numbers."""
+    """The class of a string that may be random, or None for words, plain numbers and words with numbers.
+
+    `hex`, `mixed` (capitals, small letters and digits), `small` (small letters and digits)
+    or `capital` (capitals and digits).
+    """
     has_digit, has_alpha = any(c.isdigit() for c in text), any(c.isalpha() for c in text)
     if not (has_digit and has_alpha):
         return None
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
         return "hex"
-    return "mixed" if text.lower() != text and text.upper() != text else None
+    if text.lower() != text and text.upper() != text:
+        return "mixed"
+    if len(BESIDE.findall(text)) < MIN_BESIDE:
+        return None
+    return "small" if text.lower() == text else "capital"
 
 
 def random_spans(text: str, window: int = WINDOW) -> list[tuple[int, int]]:

@@ -22,7 +22,13 @@ SECRETS = {
     "é AKIAABCDEFGHIJKLMN": "access:2:20",
     "0123456789abcdef0": "hex:0:17",
     "key qX7bZ2mK9pLw4RtY8vNc": "entropy:4:24",
+    "a bare key-3ax6xnjp29jd6fds4gc373sgvjxteol0": "entropy:7:43",
+    "seed K5QW4Z3BMFZTIL7NNB2XE6LDOVZGS5DZ": "entropy:5:37",
     "123e4567-e89b-12d3-a456-426614174000": "",
+    "/orders/id=123e4567-e89b-12d3-a456-426614174000": "",
+    "/opt/tools/devtoolset-3/root/usr/lib64/perl5": "",
+    "REPORT-2024-01-15-VERSION-2-FINAL": "",
+    "thisisaverylongwordwithanumber2": "",
     "thisisaverylongwordwithoutdigits": "",
     "": "",
 }
