@@ -109,6 +109,20 @@ def test_benchmark_passages_with_replaced_words(spark, benchmark):
     assert not find_overlaps(docs, benchmark.where("false")).where("contaminated").count()
 
 
+def test_short_benchmark_items(spark):
+    rnd = random.Random(11)
+    items = {n: made_up_text(rnd, n).split() for n in range(2, 14)}
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()] + [(99, "")], "item_id long, text string")
+    rows, expected = [], {}
+    for n, words in items.items():
+        for replaced in ((), *((i,) for i in range(n)), (1, n - 2)):
+            edited = ["changed" if i in replaced else w for i, w in enumerate(words)]
+            expected[len(rows)] = [n] if not replaced or (n >= 8 and len(replaced) == 1) else []
+            rows.append((len(rows), " ".join(["before", "it", *edited, "after", "it"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r["items"] for r in find_overlaps(docs, benchmark).collect()} == expected
+
+
 def test_fingerprints_add_up_in_any_order():
     one, other = "first line\nsecond line", "third\nthird\nfourth"
     mark = lambda text: fingerprint.to_text(*(x[0] for x in fingerprint.fingerprints([text.encode()])))
