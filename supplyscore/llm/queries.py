@@ -13,6 +13,7 @@ from supplyscore.llm import bpe, decontaminate, fingerprint, licences, near_dupl
 from supplyscore.llm.corpus import corpus_table
 from supplyscore.llm.repeated_bytes import remove_repeated_bytes
 from supplyscore.llm.repeated_words import remove_repeated_words
+from supplyscore.llm.simhash_groups import group_by_simhash
 from supplyscore.llm.token_files import read_token_files, write_token_files
 from supplyscore.sources.storage import run_dir
 
@@ -77,3 +78,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of each document and the text they decode to, as digests."""
     return bpe.encode_digests(corpus_table(spark, root))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity fingerprint of each document, and the group that close fingerprints form."""
+    return group_by_simhash(corpus_table(spark, root))
