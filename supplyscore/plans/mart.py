@@ -8,15 +8,18 @@ lost executor never forces a recomputation from raw text.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscore.operators import star
+from supplyscore.operators.quality import dq_score
 from supplyscore.plans.model import Model, SnapshotModel
-from supplyscore.sources.storage import counts_frame, write_table
+from supplyscore.sources import journal
+from supplyscore.sources.storage import counts_frame, run_dir, write_table
 
 CLEAN_TABLES = (
     "clean_orders",
@@ -124,7 +127,7 @@ def mart_frames(model: Model, stage_root: str) -> dict[str, DataFrame]:
 def build_star_schema(model: Model, out_root: str) -> DataFrame:
     """Write dimensions, calendar, both facts and the check table; return rows per table."""
     out_root = out_root.rstrip("/")
-    frames = mart_frames(model, f"{out_root}/_stage")
+    frames = mart_frames(model, run_dir(model.spark, "mart-inputs"))
     written = write_tables([(n, frames[n], f"{out_root}/{n}", None) for n in MART_TABLES])
     return counts_frame(model.spark, [(n, written[n]) for n in MART_TABLES], "table_name string, rows bigint")
 
@@ -133,20 +136,46 @@ def with_purchase_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("purchase_year", F.year("purchase_date"))
 
 
+VERSION = "version string, candidate string"
+
+
+def published(spark: SparkSession, root: str) -> Row | None:
+    """The entry (version, candidate) of the snapshot that reports read, or None before the first."""
+    return next(reversed(journal.entries(spark, f"{root.rstrip('/')}/published", VERSION)), None)
+
+
+def publish_snapshot(model: Model, out_root: str, candidate: str = "", least_score: float | None = None) -> Row:
+    """Store the mart as a new snapshot, then let reports read it; returns its quality figures and `published`.
+
+    Facts are split by purchase year. Each snapshot has a folder of its own, and a single journal entry
+    moves readers from one to the next, so they see the old one whole until then and the new one
+    whole afterwards. With `least_score`, a mart whose quality score is lower or unknown is not published:
+    only its checks are stored, and reports keep what they have.
+    """
+    spark, out_root = model.spark, out_root.rstrip("/")
+    version = f"{out_root}/versions/{uuid.uuid4().hex[:12]}"
+    frames = mart_frames(model, run_dir(spark, "mart-inputs"))
+    jobs = [
+        (n, with_purchase_year(df), f"{version}/{n}", ["purchase_year"]) if n in FACTS else (n, df, f"{version}/{n}", None)
+        for n, df in frames.items()
+    ]
+    checks = [job for job in jobs if job[0] == "dq_checks"]
+    write_tables(jobs if least_score is None else checks)
+    score = dq_score(spark.read.parquet(f"{version}/dq_checks")).first()
+    good = least_score is None or (score.score is not None and score.score >= least_score)
+    if good:
+        write_tables([job for job in jobs if least_score is not None and job not in checks])
+        journal.note(spark, f"{out_root}/published", VERSION, version, candidate)
+    return Row(**score.asDict(), published=good)
+
+
 def refresh_mart_snapshot(model: Model, out_root: str) -> DataFrame:
-    """Store the mart for reports, facts split by purchase year; rows per table and year.
+    """Store and publish the mart for reports; rows per table and purchase year.
 
-    Each table replaces its previous copy. Counts are read back from the stored
-    snapshot, so they describe what a report will actually read.
+    Counts are read back from the stored snapshot, so they describe what a report will actually read.
     """
-    out_root = out_root.rstrip("/")
-    frames = mart_frames(model, f"{out_root}/_stage")
-    write_tables([
-        (n, with_purchase_year(frames[n]), f"{out_root}/{n}", ["purchase_year"]) if n in FACTS
-        else (n, frames[n], f"{out_root}/{n}", None)
-        for n in MART_TABLES
-    ])
-    return snapshot_counts(model.spark, out_root)
+    publish_snapshot(model, out_root)
+    return snapshot_counts(model.spark, published(model.spark, out_root).version)
 
 
 def snapshot_counts(spark, root: str) -> DataFrame:
@@ -167,5 +196,11 @@ def snapshot_counts(spark, root: str) -> DataFrame:
 
 
 def open_snapshot(model: Model, root: str) -> SnapshotModel:
-    """A model that reads the stored snapshot instead of cleaning raw text."""
-    return SnapshotModel(model.spark, root, model.raw, model.settings)
+    """A model that reads the published snapshot instead of cleaning raw text.
+
+    It keeps to that snapshot while later ones are published.
+    """
+    live = published(model.spark, root)
+    if live is None:
+        raise FileNotFoundError(f"no snapshot has been published below {root}")
+    return SnapshotModel(model.spark, live.version, model.raw, model.settings)

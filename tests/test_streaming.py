@@ -57,7 +57,7 @@ def test_orders_dedup_keeps_each_order_once(spark, odd_model):
 def test_daily_kpis_equal_batch(spark, odd_model):
     work = run_dir(spark, "test-stream-daily")
     raw = odd_model.raw.purchase_orders
-    run_in_two_goes(spark, raw, lambda s: jobs.daily_delivery_kpis(s, f"{work}/changes", f"{work}/ckpt"), work)
+    run_in_two_goes(spark, raw, lambda s: jobs.daily_delivery_kpis(s, f"{work}/changes", f"{work}/ckpt", fold_every=3), work)
     got = jobs.daily_delivery_view(spark, f"{work}/changes")
     f = odd_model.fact_orders
     expect = f.groupBy("purchase_date").agg(
@@ -71,7 +71,7 @@ def test_daily_kpis_equal_batch(spark, odd_model):
 def test_review_rollup_equals_batch(spark, odd_model):
     work = run_dir(spark, "test-stream-reviews")
     raw = odd_model.raw.order_reviews
-    run_in_two_goes(spark, raw, lambda s: jobs.review_rollup_updates(s, f"{work}/changes", f"{work}/ckpt"), work)
+    run_in_two_goes(spark, raw, lambda s: jobs.review_rollup_updates(s, f"{work}/changes", f"{work}/ckpt", fold_every=1), work)
     same(jobs.review_rollup_view(spark, f"{work}/changes"), review_rollup(raw))
 
 
@@ -88,3 +88,26 @@ def test_seller_daily_handovers_equal_batch(spark, odd_model):
         F.count_if(F.col("handover_on_time") == 0).alias("late_handovers"),
     )
     same(jobs.seller_daily_view(spark, f"{work}/changes"), expect)
+
+
+def test_folding_survives_a_stop_and_bounds_what_is_read(spark, monkeypatch):
+    table, keys = f"{run_dir(spark, 'test-folds')}/table", ["k"]
+    upsert = jobs._upsert(table, keys, fold_every=3)
+    batch = lambda i: spark.createDataFrame([(i % 4, i), (None, -i)], "k int, v int")
+    expected = {}
+    for i in range(8):
+        expected.update({i % 4: i, None: -i})
+        if i in (2, 5):
+            with monkeypatch.context() as patched:
+                def stop(*args):
+                    raise RuntimeError("stopped")
+                patched.setattr(jobs.journal, "note", stop)
+                with pytest.raises(RuntimeError):
+                    upsert(batch(i), i)
+            assert dict(map(tuple, jobs.current_view(spark, table, keys).collect())) == expected
+        upsert(batch(i), i)
+        upsert(batch(i), i)  # replayed
+        view = jobs.current_view(spark, table, keys)
+        assert dict(map(tuple, view.collect())) == expected
+        folders = {f.rsplit("/", 1)[0] for f in view.inputFiles()}
+        assert len(folders) <= 3 and (i < 2 or any("/base/" in f for f in folders))
