@@ -178,7 +178,8 @@ def test_toxicity_learns_pairs_of_terms(spark, corpus):
 
 
 def test_pipeline_keeps_clean_documents(spark, corpus):
-    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    clashing = {name: F.lit(1) for name in ("id", "hash", "times", "key_id", "key_text", "text_hash", "group_key", "kept")}
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumns(clashing)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(spark, docs, corpus).checkpoint()
         assert docs.columns == before.columns and docs.dtypes == before.dtypes, name
