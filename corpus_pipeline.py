@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from supplyscore.llm import bpe, decontaminate, near_duplicates, secret_scan, toxicity
 from supplyscore.llm.corpus import corpus_table
-from supplyscore.sources.storage import run_dir
+from supplyscore.sources.storage import reliable_checkpoint, run_dir
 
 
-def row_key() -> list:
-    """Tells the rows of a documents table apart; only equal rows share it."""
-    return [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key_id"), F.xxhash64("text").alias("key_text")]
+def in_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Documents that are ("left_semi") or aren't ("left_anti") among `rows`, which hold a doc_id and a text's hash."""
+    rows = rows.toDF("id", "hash")
+    same = docs["doc_id"].eqNullSafe(rows["id"]) & (F.xxhash64(docs["text"]) == rows["hash"])
+    return docs.join(rows, same, how)
 
 
 def keep_clean_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,25 +33,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
     Where a group has several rows with that doc_id, or no row with one, one of them stays.
     """
-    groups = near_duplicates.group_near_duplicates(docs)
-    kept = groups.where("kept AND group_key IS NOT NULL").groupBy("group_key")
-    first = F.min(F.struct("doc_id", "text_hash"))
-    chosen = kept.agg(first.alias("first")).select(
-        F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias("key_id"),
-        F.col("first.text_hash").alias("key_text"),
-    )
-    worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    keyed = docs.select("*", *row_key())
-    chosen = keyed.where(worded).join(chosen, ["key_id", "key_text"], "left_semi").dropDuplicates(["key_id", "key_text"])
-    return chosen.union(keyed.where(~worded).select(chosen.columns)).select(docs.columns)
+    groups = reliable_checkpoint(near_duplicates.group_near_duplicates(docs).where("kept OR group_key IS NULL"))
+    rows = groups.groupBy("group_key", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times"))
+    first = F.min(F.struct("doc_id", "text_hash", "times")).alias("first")
+    chosen = rows.where("group_key IS NOT NULL").groupBy("group_key").agg(first).select("first.*")
+    once = chosen.where("times = 1").drop("times").union(rows.where("group_key IS NULL").select("doc_id", "text_hash"))
+    kept = in_rows(docs, once, "left_semi")
+    repeated = chosen.where("times > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(in_rows(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold passages of the benchmark table of the corpus folder."""
     found = decontaminate.find_overlaps(docs, corpus_table(spark, root, "benchmark"))
-    dirty = found.where("contaminated").select("doc_id", "text_hash").distinct()
-    dirty = dirty.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key_id"), F.col("text_hash").alias("key_text"))
-    return docs.select("*", *row_key()).join(dirty, ["key_id", "key_text"], "left_anti").select(docs.columns)
+    return in_rows(docs, found.where("contaminated").select("doc_id", "text_hash"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
