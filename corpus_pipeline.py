@@ -39,7 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     chosen = rows.where("group_key IS NOT NULL").groupBy("group_key").agg(first).select("first.*")
     once = chosen.where("times = 1").drop("times").union(rows.where("group_key IS NULL").select("doc_id", "text_hash"))
     kept = in_rows(docs, once, "left_semi")
-    repeated = chosen.where("times > 1")
+    repeated = chosen.where("times > 1").drop("times")
     if repeated.isEmpty():
         return kept
     return kept.union(in_rows(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
