@@ -12,8 +12,8 @@ compared with each other, in blocks, and only across components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -31,6 +31,7 @@ BINS = 128
 BAND = 4  # a pair at the limit is missed with a chance of (1 - 0.75**4)**32, 5 in a million
 BLOCK = 512  # sets that meet as many others at once
 EMPTY = np.uint64(2**64 - 1)
+STEP_BYTES = 1 << 18  # bytes of text whose shingles are held at once
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -86,30 +87,33 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = as_bytes(batch["text"])
-        for part in steps(texts):
-            sets = list(shingle_sets(texts[part]))
-            filled = [s for s in sets if len(s)]
-            bands = iter(band_keys(sketches(filled)).view(np.int64))
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].iloc[part].astype("Int64").array,
-                    "text_hash": batch["text_hash"].iloc[part].array,
-                    "n_shingles": [len(s) for s in sets],
-                    "node": pd.array([set_key(s) if len(s) else None for s in sets], "Int64"),
-                    "bands": [next(bands) if len(s) else None for s in sets],
-                }
-            )
-
-
-def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = as_bytes(batch["text"])
-        for part in steps(texts):
-            sets = [s.tobytes() for s in shingle_sets(texts[part])]
-            yield pd.DataFrame({"node": batch["node"].iloc[part].array, "shingles": sets})
+def sign(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    texts = as_bytes(batch["text"])
+    for part in steps(texts, STEP_BYTES):
+        sets = list(shingle_sets(texts[part]))
+        filled = [s for s in sets if len(s)]
+        bands = iter(band_keys(sketches(filled)).view(np.int64))
+        yield pd.DataFrame(
+            {
+                "doc_id": batch["doc_id"].iloc[part].astype("Int64").array,
+                "text_hash": batch["text_hash"].iloc[part].array,
+                "n_shingles": [len(s) for s in sets],
+                "node": pd.array([set_key(s) if len(s) else None for s in sets], "Int64"),
+                "bands": [next(bands) if len(s) else None for s in sets],
+            }
+        )
+
+
+def read_sets(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    texts = as_bytes(batch["text"])
+    for part in steps(texts, STEP_BYTES):
+        sets = [s.tobytes() for s in shingle_sets(texts[part])]
+        yield pd.DataFrame({"node": batch["node"].iloc[part].array, "shingles": sets})
+
+
+def one_by_one(function: Callable[[pd.DataFrame], Iterator[pd.DataFrame]]) -> Callable[[Iterator], Iterator]:
+    """Apply a function to each batch, and let go of its texts before the next batch is read."""
+    return lambda batches: chain.from_iterable(map(function, batches))
 
 
 Row = tuple[int, int, bytes]  # node, root, shingles
@@ -185,7 +189,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     signed = reliable_checkpoint(
-        docs.mapInPandas(sign, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>")
+        docs.mapInPandas(one_by_one(sign), "doc_id long, text_hash long, n_shingles long, node long, bands array<long>")
     )
     banded = signed.where("node IS NOT NULL").select(F.explode("bands").alias("group"), "node")
     shared = banded.groupBy("group").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
@@ -195,7 +199,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     place = F.min(F.struct("doc_id", "text_hash"))
     chosen = signed.join(members.select("node").distinct(), "node").groupBy("node").agg(place.alias("at"))
     same = docs["doc_id"].eqNullSafe(chosen["at.doc_id"]) & (docs["text_hash"] == chosen["at.text_hash"])
-    sets = reliable_checkpoint(docs.join(chosen, same).select("node", "text").mapInPandas(read_sets, "node long, shingles binary"))
+    sets = reliable_checkpoint(docs.join(chosen, same).select("node", "text").mapInPandas(one_by_one(read_sets), "node long, shingles binary"))
 
     # The set in the fullest buckets resembles most others; it leads each bucket it is in.
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
