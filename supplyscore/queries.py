@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscore.operators import findings, profiling
 from supplyscore.operators.quality import dq_score as _dq_score
 from supplyscore.operators.quality import dq_summary
-from supplyscore.plans import complaint_cost, cube, lanes, mart, reconcile, reports, supplier_months, suppliers
+from supplyscore.plans import complaint_cost, cube, forecast, lanes, mart, reconcile, reports, supplier_months, suppliers
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RAW_TABLES
 from supplyscore.sources.storage import run_dir
@@ -392,3 +392,8 @@ def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = _model(spark, data_dir)
     return fit_and_report(model.fact_orders, model.fact_order_items)
+
+
+def supplier_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual items of each relevant seller for June to August 2018, to agree capacity before peaks."""
+    return forecast.supplier_volume_forecast(_model(spark, data_dir))
