@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscore.operators import findings, profiling
 from supplyscore.operators.quality import dq_score as _dq_score
 from supplyscore.operators.quality import dq_summary
-from supplyscore.plans import complaint_cost, cube, forecast, lanes, mart, reconcile, reports, supplier_months, suppliers
+from supplyscore.plans import (
+    active_sellers,
+    complaint_cost,
+    cube,
+    forecast,
+    lanes,
+    mart,
+    reconcile,
+    reports,
+    running_totals,
+    supplier_months,
+    suppliers,
+)
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RAW_TABLES
 from supplyscore.sources.storage import run_dir
@@ -397,3 +409,15 @@ def complaint_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual items of each relevant seller for June to August 2018, to agree capacity before peaks."""
     return forecast.supplier_volume_forecast(_model(spark, data_dir))
+
+
+def running_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store running daily totals per customer state, from which any date range is the difference of two days."""
+    return running_totals.store_running_totals(_model(spark, data_dir), run_dir(spark, "running-totals"))
+
+
+def active_suppliers_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sketches of active sellers and estimate from them the sellers of every span of months."""
+    model = _model(spark, data_dir)
+    sketches = active_sellers.store_seller_sketches(model, run_dir(spark, "seller-sketches"))
+    return active_sellers.active_suppliers_any_span(sketches, *model.settings.period)
