@@ -2,8 +2,8 @@
 
 Every column is read as text exactly as exported; only an empty field is NULL
 ('NA' and 'n/a' stay text). Quoted line breaks stay inside their value, in every
-table; a file is therefore read by one task, and a large export should come as a
-folder of many files. Records with too many or too few fields are counted.
+table, and large files are still read by many tasks (`sources.records`). Records with
+too many or too few fields are counted.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscore.sources.raw import OPTIONAL_TABLES, RAW_TABLES
+from supplyscore.sources.records import read_records
 from supplyscore.sources.storage import counts_frame, is_missing_path, write_table
 
 log = logging.getLogger(__name__)
@@ -50,12 +51,12 @@ def read_raw_csv(spark: SparkSession, path: str, keep_malformed: bool = False) -
     With `keep_malformed`, a last column holds the text of each record whose number of
     fields differs from the header's, and NULL for the others.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
-    df = normalize_headers(reader.option("inferSchema", "false").csv(path))
-    if not keep_malformed:
-        return df
-    schema = ", ".join(f"`{c}` string" for c in [*df.columns, MALFORMED])
-    return reader.option("columnNameOfCorruptRecord", MALFORMED).schema(schema).csv(path)
+    header = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    columns = normalize_headers(header).columns
+    schema = ", ".join(f"`{c}` string" for c in [*columns, MALFORMED])
+    options = {**_CSV_OPTIONS, "header": "false", "multiLine": "true", "columnNameOfCorruptRecord": MALFORMED}
+    parsed = read_records(spark, path).select(F.from_csv("record", F.lit(schema), options).alias("row")).select("row.*")
+    return parsed if keep_malformed else parsed.drop(MALFORMED)
 
 
 def write_csv(df: DataFrame, path: str) -> int:
