@@ -93,11 +93,37 @@ class SlicedModel(Model):
 
     @cached_property
     def seller_ids(self) -> DataFrame:
-        return self.base.seller_ids
+        """Sellers within the filter; rankings run among these."""
+        return self._narrowed(self.base.seller_ids, self._seller_ids, "seller_id")
 
     @cached_property
     def seller_places(self) -> DataFrame:
-        return self.base.seller_places
+        return self._narrowed(self.base.seller_places, self._seller_ids, "seller_id")
+
+    @staticmethod
+    def _narrowed(table: DataFrame, ids: DataFrame | None, key: str) -> DataFrame:
+        return table if ids is None else table.join(ids, key, "left_semi")
+
+    # A row restriction also holds in the clean tables; a slice leaves them as they are.
+    @cached_property
+    def _visible_orders(self) -> DataFrame | None:
+        return self.clean_orders.select("order_id").distinct() if self.restrict else None
+
+    @cached_property
+    def clean_customers(self) -> DataFrame:
+        return self._narrowed(self.base.clean_customers, self._customer_ids if self.restrict else None, "customer_id")
+
+    @cached_property
+    def clean_orders(self) -> DataFrame:
+        return self._narrowed(self.base.clean_orders, self._customer_ids if self.restrict else None, "customer_id")
+
+    @cached_property
+    def clean_order_items(self) -> DataFrame:
+        return self._narrowed(self.base.clean_order_items, self._visible_orders, "order_id")
+
+    @cached_property
+    def review_rollup(self) -> DataFrame:
+        return self._narrowed(self.base.review_rollup, self._visible_orders, "order_id")
 
     @cached_property
     def customer_states(self) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from fixture_data import FIXTURE_SETTINGS, five_orders
 from supplyscore.functions.parse import cast_columns
 from supplyscore.operators.slicing import restrict_rows, slice_model
+from supplyscore.operators.quality import dq_score
 from supplyscore.plans.model import Model
-from supplyscore.sources.views import register_views
+from supplyscore.plans.reports import item_measures, kpi_targets, order_measures
+from supplyscore.plans.suppliers import supplier_revenue_abc
+from supplyscore.sources.views import VIEW_TABLES, register_views
 
 
 def test_seller_filter_reaches_items_only(spark):
@@ -27,6 +30,39 @@ def test_customer_restriction_narrows_both_facts_and_dimension(spark):
     assert view.dq_checks.count() == 13  # no filter reaches the checks
 
 
+def test_restricted_viewer_sees_no_other_customer_in_any_view(spark):
+    m = Model(five_orders(spark), FIXTURE_SETTINGS)
+    register_views(restrict_rows(m, F.col("state") == "SP"), prefix="sp_")
+    own = {r[0] for r in m.dim_customer.where("state = 'SP'").select("customer_id").collect()}
+    orders = {r[0] for r in m.clean_orders.where(F.col("customer_id").isin(*own)).select("order_id").collect()}
+    assert orders and len(orders) < m.clean_orders.count()
+    for table in VIEW_TABLES:
+        view = spark.table(f"sp_{table}")
+        for column, allowed in (("customer_id", own), ("order_id", orders)):
+            if column in view.columns:
+                assert {r[0] for r in view.select(column).collect()} <= allowed, table
+
+
+def test_seller_filter_narrows_the_ranking(spark, sf001):
+    m = Model.from_path(spark, sf001)
+    state = m.seller_places.groupBy("state").count().orderBy(F.desc("count")).first().state
+    inside = {r[0] for r in m.seller_places.where(F.col("state") == state).select("seller_id").collect()}
+    ranked = supplier_revenue_abc(slice_model(m, sellers=F.col("state") == state)).where("seller_id IS NOT NULL").collect()
+    assert {r.seller_id for r in ranked} == inside
+    everyone = supplier_revenue_abc(m).collect()
+    assert len(everyone) > len(ranked) and min(r.revenue_rank for r in ranked) == 1
+
+
+def test_kpis_against_their_targets(spark, sf001):
+    m = Model.from_path(spark, sf001)
+    values = {**order_measures(m).first().asDict(), **item_measures(m).first().asDict(), "dq_score": dq_score(m.dq_checks).first().score}
+    rows = kpi_targets(m).collect()
+    assert [r.kpi for r in rows] == [kpi for kpi, _, _ in m.settings.kpi_targets]
+    for r, (_, target, direction) in zip(rows, m.settings.kpi_targets):
+        assert abs(r.value - float(values[r.kpi])) < 1e-9 and (r.target, r.direction) == (target, direction)
+        assert r.met == (r.value >= target if direction == "min" else r.value <= target)
+
+
 def test_state_compares_exactly(spark):
     m = Model(five_orders(spark), FIXTURE_SETTINGS)
     padded = slice_model(m, customers=F.col("state") == "SP ")
