@@ -37,6 +37,9 @@ def kpi_cube(model: Model, segments: DataFrame) -> DataFrame:
     sums = item_sums(items, [quarter, "customer_state", "product_id", "seller_id"])
     sums = sums.join(model.product_categories, "product_id", "left")
     sums = sums.join(segments.select("seller_id", "abc_segment"), "seller_id", "left")
+    # Subtotals copy each row for every set of dimensions, so sellers and products are summed up before.
+    figures = [c for c in sums.columns if c not in (*DIMENSIONS, "product_id", "seller_id")]
+    sums = sums.groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in figures])
     by_item = _subtotals(sums, DIMENSIONS, pooled(*ITEM_FIGURES))
 
     orders = in_period(model.fact_orders, *model.settings.period).join(states, "customer_id", "left")

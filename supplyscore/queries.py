@@ -27,6 +27,7 @@ from supplyscore.plans import (
     supplier_months,
     suppliers,
 )
+from supplyscore.plans.kpi_requests import Request, answer_all
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RAW_TABLES
 from supplyscore.sources.storage import run_dir
@@ -421,3 +422,17 @@ def active_suppliers_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _model(spark, data_dir)
     sketches = active_sellers.store_seller_sketches(model, run_dir(spark, "seller-sketches"))
     return active_sellers.active_suppliers_any_span(sketches, *model.settings.period)
+
+
+# Requests of typical report pages; the last one has no answer, since orders have no category.
+REPORT_REQUESTS = (
+    Request(["orders", "late_orders", "order_items", "supplier_otd"], ["customer_city", "purchase_year"]),
+    Request(["revenue", "supplier_complaint_rate"], ["seller_state", "category"], {"customer_state": ["PQ"]}),
+    Request(["orders", "order_items"], ["purchase_year"], {"seller_state": ["PQ"]}),
+    Request(["orders", "order_items"], ["category"]),
+)
+
+
+def kpi_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to a list of KPI requests, each with its own measures, grouping columns and filters."""
+    return answer_all(_model(spark, data_dir), REPORT_REQUESTS)
