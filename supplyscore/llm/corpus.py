@@ -2,7 +2,8 @@
 
 `split_words` hashes every word of a batch of texts with a handful of array
 operations: a word's hash is a difference of prefix sums of a polynomial over its
-bytes, so the cost is per byte and no Python object is made per word.
+bytes, so the cost is per byte and no Python object is made per word. Such hashes are equal for some
+long words that differ in a certain pattern, so long words are hashed one by one.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
 STEP_BYTES = 1 << 20
+LONG_WORD = 32  # bytes
 
 
 def corpus_table(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
@@ -96,6 +99,8 @@ def split_words(texts: list[bytes], table: np.ndarray | None = None) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
     hashes = mix(range_hashes(prefix_hashes(data), start, end))
+    for i in np.flatnonzero(end - start > LONG_WORD).tolist():  # few
+        hashes[i] = xxhash.xxh3_64_intdigest(data[start[i] : end[i]])
     offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
     return Words(data, hashes, start, end, np.searchsorted(start, offsets))
 

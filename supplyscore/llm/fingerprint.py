@@ -38,8 +38,8 @@ def fingerprint_step(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, text_of = starts[filled], ends[filled], text_of[filled]
 
     digest = np.zeros((len(texts), DIGEST), np.uint32)
-    lanes = np.arange(1, DIGEST + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
-    wide = mix(range_hashes(prefix, starts, ends)[:, None] + lanes).astype(np.uint32)
+    hashed = (hashlib.blake2b(data[a:b], digest_size=4 * DIGEST).digest() for a, b in zip(starts.tolist(), ends.tolist()))
+    wide = np.frombuffer(b"".join(hashed), "<u4").reshape(-1, DIGEST)
     np.add.at(digest, text_of, wide)
 
     sizes = ends - starts

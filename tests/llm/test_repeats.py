@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from supplyscore.llm import repeated_bytes, repeated_words, shared_windows
 from supplyscore.llm.components import connected_components
+from supplyscore.llm.corpus import split_words
+from supplyscore.llm.fingerprint import fingerprints
 from supplyscore.llm.near_duplicates import group_near_duplicates
 from supplyscore.llm.repeated_bytes import Suffixes, remove_repeated_bytes, sort_suffixes
 from supplyscore.llm.repeated_words import remove_repeated_words
@@ -127,3 +129,12 @@ def test_components_of_long_paths_and_stars(spark):
 @pytest.mark.parametrize("run", [remove_repeated_bytes, remove_repeated_words, group_near_duplicates])
 def test_empty_table(docs, run):
     assert run(docs.where(F.lit(False))).count() == 0
+
+
+def test_long_words_of_a_regular_pattern_differ():
+    """Each letter of these two words is the other one's opposite, in the order that cancels in polynomial hashes."""
+    bits = [i.bit_count() % 2 for i in range(2048)]
+    one, other = bytes(97 + b for b in bits), bytes(98 - b for b in bits)
+    assert len(set(split_words([one, other, one]).hashes.tolist())) == 2
+    (a, b), _ = fingerprints([one, other])
+    assert (a != b).all()
