@@ -25,6 +25,7 @@ from supplyscore.plans import (
     reports,
     running_totals,
     supplier_months,
+    supplier_watch,
     suppliers,
 )
 from supplyscore.plans.kpi_requests import Request, answer_all
@@ -436,3 +437,13 @@ REPORT_REQUESTS = (
 def kpi_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to a list of KPI requests, each with its own measures, grouping columns and filters."""
     return answer_all(_model(spark, data_dir), REPORT_REQUESTS)
+
+
+def supplier_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and overdue items waiting at each relevant seller at the end of every day."""
+    return supplier_watch.supplier_backlog_by_day(_model(spark, data_dir))
+
+
+def supplier_otd_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a seller's punctuality fell further below its own past than chance explains."""
+    return supplier_watch.supplier_otd_alerts(_model(spark, data_dir))
