@@ -21,6 +21,7 @@ from supplyscore.plans import (
     forecast,
     lanes,
     mart,
+    promises,
     reconcile,
     reports,
     running_totals,
@@ -28,6 +29,7 @@ from supplyscore.plans import (
     supplier_watch,
     suppliers,
 )
+from supplyscore.plans.complaint_words import complaint_words as _complaint_words
 from supplyscore.plans.kpi_requests import Request, answer_all
 from supplyscore.plans.model import Model
 from supplyscore.sources.raw import RAW_TABLES
@@ -447,3 +449,13 @@ def supplier_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_otd_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a seller's punctuality fell further below its own past than chance explains."""
     return supplier_watch.supplier_otd_alerts(_model(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that mark complaints in the reviews of each product category."""
+    return _complaint_words(_model(spark, data_dir))
+
+
+def promised_date_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delivery date for each order of June to August 2018 that 92 % of such orders should meet."""
+    return promises.promised_dates(_model(spark, data_dir))
