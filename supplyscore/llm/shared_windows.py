@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from supplyscore.llm.corpus import as_bytes, mix, steps
 from supplyscore.sources.storage import reliable_checkpoint
 
-NO_ID = 2**63 - 1  # stands for a null doc_id: later than all others
+NO_ID = 2**63 - 2**48  # rows without doc_id get numbers from here on by a hash of their text, later than all others
 MANY = 1000  # runs of one anchor that may meet in one task; more are dealt by window
 
 # A place in a text: checksum of the text (16 bits), first symbol (40), number of windows (6).
@@ -75,10 +75,13 @@ def breaks(*columns: np.ndarray) -> np.ndarray:
 
 
 def earlier_equal(group: np.ndarray, doc: np.ndarray, places: np.ndarray, within: bool) -> np.ndarray:
-    """Which rows, sorted by group, doc and place, have an earlier row in their group."""
+    """Which rows, sorted by group, doc and place, have an earlier row in their group.
+
+    Rows without doc_id are not earlier than each other.
+    """
     new = breaks(group)
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    later = doc != doc[first]
+    later = np.minimum(doc, NO_ID) != np.minimum(doc[first], NO_ID)
     if within:
         new = breaks(group, doc, row_of(places))
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -240,8 +243,9 @@ def spans_of(places: np.ndarray, width: int) -> np.ndarray:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return docs.select(doc.alias("doc"), "text")
+    """The text and `doc`: its doc_id or, without one, a number above NO_ID that equal texts share."""
+    by_text = F.lit(NO_ID) + F.xxhash64("text").bitwiseAND(2**48 - 1)
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), by_text).alias("doc"), "text")
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -294,7 +298,7 @@ def without_repeats(docs: DataFrame, how: Windows, kind: np.dtype, cut: Callable
                 cut(t, spans_of(np.array([] if p is None else p, np.int64), how.width)) for t, p in zip(texts, batch["places"])
             ]
             out = pd.DataFrame(rows, columns=names, dtype=object)
-            out.insert(0, "doc_id", batch["doc"].astype("Int64").mask(batch["doc"] == NO_ID))
+            out.insert(0, "doc_id", batch["doc"].astype("Int64").mask(batch["doc"] >= NO_ID))
             yield out
 
     places = by_text(repeated_places(docs, how, kind), F.col("place"), "places")

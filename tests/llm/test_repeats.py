@@ -89,6 +89,21 @@ def test_repeated_words(docs, rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_many_rows_without_doc_id(spark):
+    """Texts made up for the test: each second one holds a passage of the only document with a doc_id."""
+    rnd = random.Random(5)
+    sentence = lambda n: " ".join(str(rnd.randrange(10**8)) for _ in range(n))
+    passage = sentence(20)
+    rows = [(1, passage)] + [(None, " ".join([sentence(i % 7 + 15), passage, sentence(20)] if i % 2 else [sentence(40)])) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for run, width, split in (
+        (remove_repeated_words, repeated_words.LENGTH, lambda t: tuple(t.split(" "))),
+        (remove_repeated_bytes, repeated_bytes.LENGTH, str.encode),
+    ):
+        expected = [(n, gone) for _, n, gone, _ in kept_by_comparing_all(rows, width, split, width == repeated_bytes.LENGTH)]
+        assert sorted((r[1], sum(s.end - s.start for s in r.removed)) for r in run(docs).collect()) == sorted(expected)
+
+
 def test_suffix_order_is_byte_order():
     data = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
     data[500:900] = data[1500:1900]
