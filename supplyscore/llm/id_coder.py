@@ -1,10 +1,11 @@
 """A range coder for token ids with an adaptive model of order 0 to 2.
 
 Two tables predict the next id: the one that last followed the two ids before it
-(order 2), and the one that last followed the id before it (order 1). An id is coded
-as "order 2 was right", "order 1 was right", or by its size class and its place in
+(order 2), and the one that last followed the id before it (order 1). Order 0 gives every id the
+chance that it had among the last ids of the block. An id is coded as "order 2 was right",
+"order 1 was right", by its chance of order 0 or, where it is new, by its size class and its place in
 that class. The chance of each case mixes two adaptive counts: one over the whole
-block (order 0), and one for how well both predictions have held in their contexts.
+block, and one for how well both predictions have held in their contexts.
 Counts grow with every id; the chances drawn from them are renewed every few ids.
 
 Every block starts afresh and can be decoded alone. Many blocks are coded side by
@@ -17,24 +18,76 @@ import numpy as np
 
 MAX_ID = 1 << 16
 SLOTS = 1024  # entries of a prediction table
-EDGES = np.array([0, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 12288, 16384, 24576, 32768, 49152, MAX_ID])
+EDGES = np.array([0, 128, 256, 512, 1024, 2048, 4096, 8192, 12288, 16384, 24576, 32768, 49152, MAX_ID])
 CLASS = np.repeat(np.arange(len(EDGES) - 1), np.diff(EDGES))
 SHIFT = np.log2(np.diff(EDGES)).astype(np.uint64)
-CASES = 2 + len(SHIFT)  # 16, found in four halvings
+CASES = 3 + len(SHIFT)  # 16, found in four halvings
 BOUNDS = CASES + 1
 TRUST = 3  # 0: no prediction yet, 1: new or just wrong, 2: right the last time
 CHANCE_BITS = 15
 RENEW = 256  # ids between new chances; at the start of a block they are renewed at every power of two
+PAST_BITS = 10  # order 0 looks back on 1024 ids, or on the largest power of two that the block has
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 CHANCE = np.uint64(CHANCE_BITS)
-# By id: the case of an id that was not predicted, the bits of its place in the class, and the place.
-ID_CASE = CLASS + 2
+SEEN = 2  # the case of an id of order 0
+# By id that is new: its case, the bits of its place in the class, and the place.
+ID_CASE = CLASS + 3
 ID_SHIFT = SHIFT[CLASS]
 ID_PLACE = (np.arange(MAX_ID) - EDGES[CLASS]).astype(np.uint64)
 # By case, for decoding.
-CASE_SHIFT = np.concatenate([[0, 0], SHIFT]).astype(np.uint64)
-CASE_EDGE = np.concatenate([[0, 0], EDGES[:-1]])
+CASE_SHIFT = np.concatenate([[0, 0, 0], SHIFT]).astype(np.uint64)
+CASE_EDGE = np.concatenate([[0, 0, 0], EDGES[:-1]]).astype(np.uint64)
+
+
+def is_renewed(step: int) -> bool:
+    return step % RENEW == 0 or step & (step - 1) == 0
+
+
+def past_bits(step: int) -> int:
+    return min(step.bit_length() - 1, PAST_BITS)
+
+
+def runs(values: np.ndarray) -> np.ndarray:
+    """True where a sorted row has a new value."""
+    new = np.ones(values.shape, bool)
+    np.not_equal(values[:, 1:], values[:, :-1], out=new[:, 1:])
+    return new
+
+
+def chances_of_order0(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the past ids are smaller than each id, and how many equal it. Steps are rows, blocks are columns."""
+    smaller, equal = np.zeros((2, *ids.shape), np.uint16)
+    renewed = [step for step in range(1, len(ids)) if is_renewed(step)]
+    for step, end in zip(renewed, [*renewed[1:], len(ids)]):
+        past = 1 << past_bits(step)
+        part = np.ascontiguousarray(ids[step - past : end].T, np.uint16)
+        order = np.argsort(part, axis=1, kind="stable")  # so the past ids of a value come first
+        is_past = order < past
+        before = np.cumsum(is_past, axis=1, dtype=np.uint16)
+        at = np.flatnonzero(~is_past)
+        order += np.arange(len(part))[:, None] * part.shape[1]
+        begin = np.maximum.accumulate(np.where(runs(part.take(order)), before - is_past, 0), axis=1)
+        lane, place = np.divmod(order.take(at), part.shape[1])
+        place += step - past
+        first = begin.take(at)
+        smaller[place, lane], equal[place, lane] = first, before.take(at) - first
+    return smaller, equal
+
+
+ID_BITS, BEGIN_BITS = np.uint64(16), np.uint64(PAST_BITS)
+LOW_ID, LOW_BEGIN = np.uint64((1 << 16) - 1), np.uint64((1 << PAST_BITS) - 1)
+
+
+def past_table(ids: np.ndarray) -> np.ndarray:
+    """For each place among the past ids of a block in order: the id, how many are smaller and how many equal."""
+    ids = np.sort(ids.T.astype(np.uint16), axis=1, kind="stable")
+    new, at, size = runs(ids), np.arange(ids.shape[1], dtype=np.int32), ids.shape[1]
+    begin = np.maximum.accumulate(np.where(new, at, 0), axis=1)
+    next_begin = np.full(ids.shape, size, np.int32)
+    next_begin[:, :-1] = np.where(new, at, size)[:, 1:]
+    end = np.minimum.accumulate(next_begin[:, ::-1], axis=1)[:, ::-1]
+    return ((end - begin).astype(np.uint64) << BEGIN_BITS | begin.astype(np.uint64)) << ID_BITS | ids
 
 
 class Model:
@@ -57,7 +110,7 @@ class Model:
 
     def predict(self, step: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the first n blocks: where their bounds start, and the ids of order 2 and 1."""
-        if step % RENEW == 0 or step & (step - 1) == 0:
+        if is_renewed(step):
             self.renew()
         one, base = self.last[:n] * 40503, self.lane[:n] * SLOTS
         self.at2 = base + ((one + self.second_last[:n] * 30011 >> 4) & (SLOTS - 1))
@@ -91,21 +144,27 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     ids = np.zeros((steps, lanes), np.int64)
     for lane, i in enumerate(order):
         ids[: sizes[lane], lane] = blocks[i]
+    smaller, equal = chances_of_order0(ids)
     model = Model(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out, filled = np.zeros((lanes, steps + 2), "<u4"), np.zeros(lanes, np.int64)
     for step, (now, n) in enumerate(zip(ids, lengths_at(sizes, steps))):
         now = now[:n]
         start, second, first = model.predict(step, n)
-        case = np.where(now == second, 0, np.where(now == first, 1, ID_CASE.take(now)))
+        times = equal[step, :n]
+        seen = times > 0
+        case = np.where(seen, SEEN, ID_CASE.take(now))
+        case[now == first] = 1
+        case[now == second] = 0
         begin = model.bounds.take(start + case)
         size = model.bounds.take(start + case + 1) - begin
         unit = span[:n] >> CHANCE
         a, s = low[:n] + unit * begin, unit * size
-        # The place in the class; a right prediction needs none.
-        literal = case >= 2
-        s >>= ID_SHIFT.take(now) * literal
-        a += s * (ID_PLACE.take(now) * literal)
+        # The place among the past ids or in the class; a right prediction needs none.
+        open_ = case >= SEEN
+        s >>= np.where(seen, np.uint64(past_bits(step) if step else 0), ID_SHIFT.take(now)) * open_
+        a += s * (np.where(seen, smaller[step, :n], ID_PLACE.take(now)) * open_)
+        s *= np.where(seen & open_, times, np.uint64(1))
         small = np.flatnonzero(s <= LOW_WORD)
         if len(small):
             x, y = a[small], s[small]
@@ -137,7 +196,11 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     code, used = words[:, 0] << WORD | words[:, 1], np.full(lanes, 2)
     out = np.zeros((steps, lanes), np.int64)
+    past, shifts = np.zeros(lanes, np.uint64), CASE_SHIFT.copy()
     for step, n in enumerate(lengths_at(size_of, steps)):
+        if step and is_renewed(step):
+            shifts[SEEN] = past_bits(step)
+            past = past_table(out[step - (1 << past_bits(step)) : step, :n]).ravel()
         start, second, first = model.predict(step, n)
         unit = span[:n] >> CHANCE
         place = (code[:n] - low[:n]) // unit
@@ -147,11 +210,15 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
         case = at - start
         begin = model.bounds.take(at)
         a, s = low[:n] + unit * begin, unit * (model.bounds.take(at + 1) - begin)
-        s >>= CASE_SHIFT.take(case)
-        offset = (code[:n] - a) // s * (case >= 2)
-        a += s * offset
-        literal = CASE_EDGE.take(case) + offset.astype(np.int64)
-        now = np.where(case == 0, second, np.where(case == 1, first, literal)).astype(np.int64)
+        s >>= shifts.take(case)
+        offset = (code[:n] - a) // s * (case >= SEEN)
+        seen = case == SEEN
+        entry = past.take((model.lane[:n] << int(shifts[SEEN])) + offset.astype(np.int64) * seen)
+        now = np.where(seen, entry & LOW_ID, CASE_EDGE.take(case) + offset)
+        entry >>= ID_BITS
+        a += s * np.where(seen, entry & LOW_BEGIN, offset)
+        s *= np.where(seen, entry >> BEGIN_BITS, np.uint64(1))
+        now = np.where(case == 0, second, np.where(case == 1, first, now)).astype(np.int64)
         out[step, :n] = now
         small = np.flatnonzero(s <= LOW_WORD)
         if len(small):

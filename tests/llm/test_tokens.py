@@ -80,6 +80,19 @@ def test_range_coder_round_trip():
     assert len(coded[-1]) < 300  # a pattern is learnt
 
 
+def test_frequent_ids_need_few_bits():
+    """Ids in random order, so that only their frequencies tell anything: little above their entropy and one mention of each."""
+    chances = 1 / np.arange(1, 201)
+    chances /= chances.sum()
+    names = np.random.default_rng(2).permutation(50_000)[:200]
+    blocks = [np.random.default_rng(i).choice(names, 2048, p=chances) for i in range(20)]
+    coded = encode_blocks(blocks)
+    assert all(np.array_equal(a, b) for a, b in zip(blocks, decode_blocks(coded, [2048] * 20), strict=True))
+    bits = 8 * sum(map(len, coded)) / (20 * 2048)
+    assert bits < -(chances * np.log2(chances)).sum() + 200 * 16 / 2048 + 0.5
+    assert bits < 8 * sum(len(zlib.compress(b.astype("<u2").tobytes(), 9)) for b in blocks) / (20 * 2048)
+
+
 def test_empty_table(spark, docs):
     empty, path = docs.where("false"), run_dir(spark, "test-no-tokens")
     write_token_files(empty, path)
