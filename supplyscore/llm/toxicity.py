@@ -49,11 +49,11 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_terms(rows: list[np.ndarray], labels: np.ndarray, count: int) -> np.ndarray:
-    """The hashed terms whose presence says most about the label, by log-likelihood ratio."""
-    size = 1 << HASH_BITS
-    toxic = np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y]), minlength=size)
-    clean = np.bincount(np.concatenate([r for r, y in zip(rows, labels) if not y]), minlength=size)
+def term_gains(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much the presence of each hashed term says about the label (log-likelihood ratio), and whether it speaks for toxic."""
+    size, none = 1 << HASH_BITS, np.zeros(0, np.int32)
+    toxic = np.bincount(np.concatenate([none, *(r for r, y in zip(rows, labels) if y)]), minlength=size)
+    clean = np.bincount(np.concatenate([none, *(r for r, y in zip(rows, labels) if not y)]), minlength=size)
     n1, n0 = labels.sum(), len(labels) - labels.sum()
 
     def part(seen, expected):
@@ -62,14 +62,25 @@ def telling_terms(rows: list[np.ndarray], labels: np.ndarray, count: int) -> np.
     share = (toxic + clean) / len(labels)
     gain = part(toxic, n1 * share) + part(clean, n0 * share)
     gain += part(n1 - toxic, n1 * (1 - share)) + part(n0 - clean, n0 * (1 - share))
-    best = np.argsort(-gain, kind="stable")[:count]
-    return best[gain[best] >= MIN_GAIN]
+    return gain, toxic > n1 * share
+
+
+def telling_terms(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The hashed terms that tell something about the label, alone or beside a term that speaks for toxic.
+
+    The name of a group may be as frequent in clean texts as in toxic ones, and yet tell them apart beside an insult.
+    """
+    gain, for_toxic = term_gains(rows, labels)
+    suspect = (gain >= MIN_GAIN) & for_toxic
+    beside = np.array([suspect[r].any() for r in rows])
+    if beside.any():
+        gain = np.maximum(gain, term_gains([r for r, x in zip(rows, beside) if x], labels[beside])[0])
+    return np.flatnonzero(gain >= MIN_GAIN)
 
 
 def fit(
     rows: list[np.ndarray],
     labels: np.ndarray,
-    terms: int = 1024,
     factors: int = 8,
     epochs: int = 12,
     batch: int = 256,
@@ -85,7 +96,7 @@ def fit(
     bias = float(np.log(share / (1 - share)))
     if len(set(labels.tolist())) < 2:
         return FactorizationMachine(column, bias, np.zeros(0), np.zeros((0, factors)))
-    chosen = telling_terms(rows, labels, terms)
+    chosen = telling_terms(rows, labels)
     column[chosen] = np.arange(len(chosen))
     inputs = [c[c < len(chosen)] for c in (column[r] for r in rows)]
     random = np.random.default_rng(7)

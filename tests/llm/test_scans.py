@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from importlib.resources import files
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,20 @@ def corpus(spark, tmp_path_factory, benchmark):
     return str(root)
 
 
+def test_toxicity_learns_a_pair_whose_group_name_tells_nothing_alone():
+    """Texts made up for the test: half of those with the name of a group are toxic, and half of those without it."""
+    rnd = random.Random(11)
+    kinds = [("blorp zanians", 1)] * 2 + [("zanians", 0)] * 2 + [("grutch", 1)] * 2 + [("blorp", 0), ("", 0)]
+    rows = []
+    for i in range(6000):
+        words, label = kinds[i % len(kinds)]
+        text = [*words.split(), *("w" + "abcdefghij"[rnd.randrange(10)] * rnd.randint(1, 20) for _ in range(30))]
+        rnd.shuffle(text)
+        rows.append((" ".join(text), label))
+    model = toxicity.fit([toxicity.term_slots(t) for t, _ in rows[:4000]], np.array([y for _, y in rows[:4000]]))
+    assert np.mean([(model.score(t) >= 0.5) == y for t, y in rows[4000:]]) > 0.97
+
+
 def test_toxicity_learns_pairs_of_terms(spark, corpus):
     docs, labels = (spark.read.parquet(f"{corpus}/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_documents(docs, labels)
