@@ -2,8 +2,8 @@
 
 Stored facts are split by purchase month. A batch is merged in three steps, each noted in a journal once it is
 complete: its rows are recorded in the raw layer; the orders it touches (new order rows, new items or new
-reviews) are recomputed from all their raw rows, and the new contents of their months are
-staged; the staged months replace the stored ones. A batch that was stopped is finished before the next one
+reviews) are recomputed from all their raw rows and staged, and so are the other orders of their months;
+both together replace the stored months. A batch that was stopped is finished before the next one
 starts, from the step that it had reached, so that no stage is ever based on facts older than those it replaces.
 Rows of a batch that was stopped while they were being recorded count nowhere until it runs again.
 """
@@ -64,7 +64,7 @@ def record_batch(batch: RawTables, raw_root: str, batch_id: int) -> None:
 
 
 def stage_months(spark: SparkSession, raw_root: str, mart_root: str, stage: str, batch_id: int, recorded: list[int]) -> None:
-    """Write the new contents of all months in which the batch changes a fact.
+    """Write the new contents of all months in which the batch changes a fact: touched orders anew, others as stored.
 
     Raw rows are only ever added, so every month that holds a touched order still holds it afterwards, and is
     found among the recomputed rows.
@@ -75,12 +75,12 @@ def stage_months(spark: SparkSession, raw_root: str, mart_root: str, stage: str,
     raw = raw_with_batches(spark, raw_root, recorded)
     fresh = Model(raw.with_tables(**{t: raw.table(t).join(touched, "order_id", "left_semi") for t in ORDER_TABLES}))
     for name in FACTS:
-        write_table(with_purchase_month(getattr(fresh, name)), f"{stage}/new_{name}", partition_by=["purchase_month"])
-        new = spark.read.schema(fresh_schema(fresh, name)).parquet(f"{stage}/new_{name}")
+        write_table(with_purchase_month(getattr(fresh, name)), f"{stage}/touched_{name}", partition_by=["purchase_month"])
+        new = spark.read.schema(fresh_schema(fresh, name)).parquet(f"{stage}/touched_{name}")
         months = [r.purchase_month for r in new.select("purchase_month").distinct().collect()]  # calendar months, few
         stored = spark.read.schema(fresh_schema(fresh, name)).parquet(f"{mart_root}/{name}")
         kept = stored.where(F.col("purchase_month").isin(months)).join(touched, "order_id", "left_anti")
-        write_table(kept.unionByName(new), f"{stage}/{name}", partition_by=["purchase_month"])
+        write_table(kept, f"{stage}/{name}", partition_by=["purchase_month"])
 
 
 def fresh_schema(model: Model, name: str):
@@ -90,8 +90,9 @@ def fresh_schema(model: Model, name: str):
 
 def replace_months(spark: SparkSession, mart_root: str, stage: str) -> None:
     for name in FACTS:
-        staged = spark.read.schema(spark.read.parquet(f"{mart_root}/{name}").schema).parquet(f"{stage}/{name}")
-        write_table(staged, f"{mart_root}/{name}", partition_by=["purchase_month"], dynamic_partitions=True)
+        read = spark.read.schema(spark.read.parquet(f"{mart_root}/{name}").schema).parquet
+        months = read(f"{stage}/{name}").unionByName(read(f"{stage}/touched_{name}"))
+        write_table(months, f"{mart_root}/{name}", partition_by=["purchase_month"], dynamic_partitions=True)
 
 
 def merge_batch(spark: SparkSession, raw_root: str, mart_root: str, batch: RawTables, batch_id: int) -> DataFrame:

@@ -73,3 +73,18 @@ def test_a_small_batch_rewrites_its_months_only(spark, three_parts):
     assert all(f"purchase_month={order.purchase_month}" in f for _, f in before ^ files())
     stored = spark.read.parquet(f"{work}/mart/fact_orders").where(F.col("order_id") == order.order_id)
     assert {r.review_score_min for r in stored.collect()} == {1}
+
+
+def test_recomputed_rows_are_staged_once(spark, three_parts):
+    work, _, first, _ = three_parts
+    incremental.merge_batch(spark, f"{work}/raw", f"{work}/mart", first, batch_id=1)
+    stage = f"{work}/mart/_stage/batch_1"
+    for name in incremental.FACTS:
+        assert spark.read.parquet(f"{stage}/{name}").join(spark.read.parquet(f"{stage}/touched"), "order_id").isEmpty()
+
+
+def test_ids_of_random_digits_are_stored_in_little_room(spark):
+    path = run_dir(spark, "test-compression")
+    write_table(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1), path)
+    size = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).agg(F.sum("length")).first()[0]
+    assert size < 20_000 * 24
