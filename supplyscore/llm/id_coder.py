@@ -25,12 +25,15 @@ CASES = 3 + len(SHIFT)  # 16, found in four halvings
 BOUNDS = CASES + 1
 TRUST = 3  # 0: no prediction yet, 1: new or just wrong, 2: right the last time
 CHANCE_BITS = 15
+TRUST1, TRUST2 = np.int32(BOUNDS << 16), np.int32(TRUST * BOUNDS << 16)  # one step of trust in a table's entry
+HASH1, HASH2 = np.uint32(40503), np.uint32(30011)
 RENEW = 256  # ids between new chances; at the start of a block they are renewed at every power of two
 PAST_BITS = 10  # order 0 looks back on 1024 ids, or on the largest power of two that the block has
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 CHANCE = np.uint64(CHANCE_BITS)
 SEEN = 2  # the case of an id of order 0
+LANES = 512  # blocks that are encoded side by side
 # By id that is new: its case, the bits of its place in the class, and the place.
 ID_CASE = CLASS + 3
 ID_SHIFT = SHIFT[CLASS]
@@ -55,78 +58,95 @@ def runs(values: np.ndarray) -> np.ndarray:
     return new
 
 
-def chances_of_order0(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of the past ids are smaller than each id, and how many equal it. Steps are rows, blocks are columns."""
-    smaller, equal = np.zeros((2, *ids.shape), np.uint16)
-    renewed = [step for step in range(1, len(ids)) if is_renewed(step)]
-    for step, end in zip(renewed, [*renewed[1:], len(ids)]):
-        past = 1 << past_bits(step)
-        part = np.ascontiguousarray(ids[step - past : end].T, np.uint16)
-        order = np.argsort(part, axis=1, kind="stable")  # so the past ids of a value come first
-        is_past = order < past
-        before = np.cumsum(is_past, axis=1, dtype=np.uint16)
-        at = np.flatnonzero(~is_past)
-        order += np.arange(len(part))[:, None] * part.shape[1]
-        begin = np.maximum.accumulate(np.where(runs(part.take(order)), before - is_past, 0), axis=1)
-        lane, place = np.divmod(order.take(at), part.shape[1])
-        place += step - past
-        first = begin.take(at)
-        smaller[place, lane], equal[place, lane] = first, before.take(at) - first
-    return smaller, equal
+def chances_of_cases(counts: np.ndarray) -> np.ndarray:
+    """Bounds of the cases in 1 << CHANCE_BITS, for each block and trust in the predictions."""
+    counts = counts.reshape(-1, TRUST * TRUST, BOUNDS)[..., :CASES]
+    sums = np.cumsum(4 * counts + counts.sum(1, keepdims=True) + 1, axis=2, dtype=np.float64)
+    bounds = np.zeros((*counts.shape[:2], BOUNDS), np.uint64)
+    # Doubles divide faster, and such small numbers exactly enough to be rounded down.
+    bounds[..., 1:] = np.floor(sums * ((1 << CHANCE_BITS) - CASES) / sums[..., -1:]) + np.arange(1, BOUNDS)
+    return bounds.ravel()
+
+
+def foresee(slots: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of each block (row): the trust in what its slot predicts, and whether that is right."""
+    order = np.argsort(slots, axis=1, kind="stable")
+    order += np.arange(len(ids))[:, None] * ids.shape[1]
+    again, now = ~runs(slots.take(order)), ids.take(order)
+    # A slot without a prediction holds id 0, which it then predicts.
+    is_right = now == 0
+    is_right[:, 1:] = now[:, 1:] == now[:, :-1] * again[:, 1:]
+    found = is_right.astype(np.uint8) << 2
+    found[:, 1:] |= (is_right[:, :-1] + np.uint8(1)) * again[:, 1:]
+    placed = np.empty(ids.shape, np.uint8)
+    placed.ravel()[order.ravel()] = found.ravel()
+    return placed & 3, placed > 3
+
+
+def ranks(ids: np.ndarray) -> np.ndarray:
+    """The place of each id among the different ids of its block (row)."""
+    order = np.argsort(ids, axis=1, kind="stable")
+    order += np.arange(len(ids))[:, None] * ids.shape[1]
+    placed = np.empty(ids.shape, np.int32)
+    placed.ravel()[order.ravel()] = (np.cumsum(runs(ids.take(order)), axis=1, dtype=np.int32) - 1).ravel()
+    return placed
 
 
 ID_BITS, BEGIN_BITS = np.uint64(16), np.uint64(PAST_BITS)
-LOW_ID, LOW_BEGIN = np.uint64((1 << 16) - 1), np.uint64((1 << PAST_BITS) - 1)
+LOW_BEGIN = np.uint64((1 << PAST_BITS) - 1)
 
 
 def past_table(ids: np.ndarray) -> np.ndarray:
-    """For each place among the past ids of a block in order: the id, how many are smaller and how many equal."""
-    ids = np.sort(ids.T.astype(np.uint16), axis=1, kind="stable")
-    new, at, size = runs(ids), np.arange(ids.shape[1], dtype=np.int32), ids.shape[1]
-    begin = np.maximum.accumulate(np.where(new, at, 0), axis=1)
-    next_begin = np.full(ids.shape, size, np.int32)
-    next_begin[:, :-1] = np.where(new, at, size)[:, 1:]
-    end = np.minimum.accumulate(next_begin[:, ::-1], axis=1)[:, ::-1]
-    return ((end - begin).astype(np.uint64) << BEGIN_BITS | begin.astype(np.uint64)) << ID_BITS | ids
+    """For each place among the past ids of a block (column) in order: the id, how many are smaller and how many equal."""
+    ids = np.sort(np.ascontiguousarray(ids.T), axis=1, kind="stable")
+    begins = np.flatnonzero(runs(ids))
+    times = np.diff(begins, append=ids.size)
+    entries = (times << PAST_BITS | begins & (ids.shape[1] - 1)) << 16 | ids.take(begins)
+    return np.repeat(entries.astype(np.uint64), times)
+
+
+def shorten(low: np.ndarray, span: np.ndarray) -> None:
+    """End those small ranges at the next multiple of 1 << 32 that reach beyond it."""
+    beyond = np.flatnonzero((low ^ (low + span - np.uint64(1))) > LOW_WORD)
+    if len(beyond):
+        span[beyond] = (~low[beyond] + np.uint64(1)) & LOW_WORD
 
 
 class Model:
-    """Predictions and counts of blocks that are coded side by side."""
+    """Predictions and counts of blocks that are decoded side by side."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.order2 = np.zeros(lanes * SLOTS, np.int32)  # trust << 16 | id
-        self.order1 = np.zeros(lanes * SLOTS, np.int32)
-        self.counts = np.zeros(lanes * TRUST * TRUST * CASES, np.int32)
-        self.last, self.second_last = np.zeros((2, lanes), np.int64)
-
-    def renew(self) -> None:
-        """Bounds of the cases in 1 << CHANCE_BITS, for each block and trust in the predictions."""
-        counts = self.counts.reshape(len(self.lane), TRUST * TRUST, CASES)
-        sums = np.cumsum(4 * counts + counts.sum(1, keepdims=True) + 1, axis=2, dtype=np.int64)
-        bounds = np.zeros((*counts.shape[:2], BOUNDS), np.uint64)
-        bounds[..., 1:] = sums * ((1 << CHANCE_BITS) - CASES) // sums[..., -1:] + np.arange(1, BOUNDS)
-        self.bounds = bounds.ravel()
+        self.slots = np.arange(lanes) * SLOTS
+        self.rows = np.arange(lanes) * (TRUST * TRUST * BOUNDS)
+        # Where the bounds for this trust start << 16 | id
+        self.order2, self.order1 = np.zeros((2, lanes * SLOTS), np.int32)
+        self.counts = np.zeros(lanes * TRUST * TRUST * BOUNDS, np.int64)
+        self.uncounted: list[np.ndarray] = []
+        self.last, self.second_last = np.zeros((2, lanes), np.uint32)
 
     def predict(self, step: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the first n blocks: where their bounds start, and the ids of order 2 and 1."""
         if is_renewed(step):
-            self.renew()
-        one, base = self.last[:n] * 40503, self.lane[:n] * SLOTS
-        self.at2 = base + ((one + self.second_last[:n] * 30011 >> 4) & (SLOTS - 1))
-        self.at1 = base + ((one >> 3) & (SLOTS - 1))
+            if self.uncounted:
+                self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
+                self.uncounted.clear()
+            self.bounds = chances_of_cases(self.counts)
+        one, slots = self.last[:n] * HASH1, self.slots[:n]
+        self.at2 = slots + (one + self.second_last[:n] * HASH2 >> 4 & (SLOTS - 1))
+        self.at1 = slots + (one >> 3 & (SLOTS - 1))
         second, first = self.order2.take(self.at2), self.order1.take(self.at1)
-        self.row = (self.lane[:n] * TRUST + (second >> 16)) * TRUST + (first >> 16)
         # A slot without a prediction holds id 0, which it then predicts.
-        self.guesses = second & 0xFFFF, first & 0xFFFF
-        return self.row * BOUNDS, *self.guesses
+        self.guesses = second.astype(np.uint16), first.astype(np.uint16)
+        return self.rows[:n] + ((second >> 16) + (first >> 16)), *self.guesses
 
-    def update(self, ids: np.ndarray, case: np.ndarray) -> None:
+    def update(self, ids: np.ndarray, at: np.ndarray) -> None:
+        """Learn the next ids, whose cases have their lower bounds at `at`."""
+        self.uncounted.append(at)
         second, first = self.guesses
-        self.counts[self.row * CASES + case] += 1
-        self.order2[self.at2] = ids + (1 + (second == ids) << 16)
-        self.order1[self.at1] = ids + (1 + (first == ids) << 16)
-        self.second_last, self.last = self.last, ids
+        self.second_last, self.last = self.last, ids.astype(np.uint32)
+        ids = self.last.view(np.int32)
+        self.order2[self.at2] = (second == ids) * TRUST2 + TRUST2 + ids
+        self.order1[self.at1] = (first == ids) * TRUST1 + TRUST1 + ids
 
 
 def lengths_at(sizes: np.ndarray, steps: int) -> np.ndarray:
@@ -136,71 +156,106 @@ def lengths_at(sizes: np.ndarray, steps: int) -> np.ndarray:
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """Code each block of ids (0 to 65,535) by itself."""
-    if not blocks:
-        return []
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
-    sizes = np.array([len(blocks[i]) for i in order])
+    coded: list[bytes] = [b""] * len(blocks)
+    for i in range(0, len(order), LANES):
+        some = order[i : i + LANES]
+        for k, data in zip(some, encode_lanes([blocks[k] for k in some])):
+            coded[k] = data
+    return coded
+
+
+def encode_lanes(blocks: list[np.ndarray]) -> list[bytes]:
+    """Code blocks side by side, longest first.
+
+    All ids are known here, so what the model says of them is found for many steps at once.
+    """
+    sizes = np.array([*map(len, blocks)])
     lanes, steps = len(blocks), int(sizes[0])
-    ids = np.zeros((steps, lanes), np.int64)
-    for lane, i in enumerate(order):
-        ids[: sizes[lane], lane] = blocks[i]
-    smaller, equal = chances_of_order0(ids)
-    model = Model(lanes)
+    ids = np.zeros((lanes, steps), np.uint16)
+    for row, block in zip(ids, blocks):
+        row[: len(block)] = block
+    last, second_last = np.zeros((2, lanes, steps), np.uint32)
+    last[:, 1:], second_last[:, 2:] = ids[:, :-1], ids[:, :-2]
+    last *= HASH1
+    second_last *= HASH2
+    second_last += last
+    trust2, is_right2 = foresee((second_last >> 4 & (SLOTS - 1)).astype(np.uint16), ids)
+    trust1, is_right1 = foresee((last >> 3 & (SLOTS - 1)).astype(np.uint16), ids)
+    trust = trust2 * np.uint8(TRUST) + trust1
+    lane, counts = np.arange(lanes)[:, None], np.zeros(lanes * TRUST * TRUST * BOUNDS, np.int64)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out, filled = np.zeros((lanes, steps + 2), "<u4"), np.zeros(lanes, np.int64)
-    for step, (now, n) in enumerate(zip(ids, lengths_at(sizes, steps))):
-        now = now[:n]
-        start, second, first = model.predict(step, n)
-        times = equal[step, :n]
-        seen = times > 0
-        case = np.where(seen, SEEN, ID_CASE.take(now))
-        case[now == first] = 1
-        case[now == second] = 0
-        begin = model.bounds.take(start + case)
-        size = model.bounds.take(start + case + 1) - begin
-        unit = span[:n] >> CHANCE
-        a, s = low[:n] + unit * begin, unit * size
+    active = lengths_at(sizes, steps)
+    renewed = [step for step in range(steps) if is_renewed(step)]
+    for step, end in zip(renewed, [*renewed[1:], steps]):
+        n, part = active[step], np.s_[: active[step], step:end]
+        past = 1 << past_bits(step) if step else 0
+        if step in (0, RENEW):  # the first, short stretches need few ranks
+            rank = ranks(ids if step else ids[:, :RENEW])
+            width = rank.shape[1]
+        times = np.bincount((rank[:n, step - past : step] + lane[:n] * width).ravel(), minlength=n * width).astype(np.int32)
+        upto, at = np.cumsum(times, dtype=np.int32), rank[part] + lane[:n] * width
+        equal = times.take(at)
+        smaller = upto.take(at) - equal - lane[:n] * past
+        now = ids[part]
+        case = np.where(equal > 0, SEEN, ID_CASE.take(now))
+        case[is_right1[part]] = 1
+        case[is_right2[part]] = 0
+        bounds, at = chances_of_cases(counts), (lane[:n] * (TRUST * TRUST) + trust[part]) * BOUNDS + case
+        begin = bounds.take(at)
+        size = bounds.take(at + 1) - begin
         # The place among the past ids or in the class; a right prediction needs none.
-        open_ = case >= SEEN
-        s >>= np.where(seen, np.uint64(past_bits(step) if step else 0), ID_SHIFT.take(now)) * open_
-        a += s * (np.where(seen, smaller[step, :n], ID_PLACE.take(now)) * open_)
-        s *= np.where(seen & open_, times, np.uint64(1))
-        small = np.flatnonzero(s <= LOW_WORD)
-        if len(small):
-            x, y = a[small], s[small]
-            y = np.where((x ^ (x + y - np.uint64(1))) >> WORD != 0, (~x + np.uint64(1)) & LOW_WORD, y)
-            out[small, filled[small]] = x >> WORD
-            filled[small] += 1
-            a[small], s[small] = x << WORD, y << WORD
-        low[:n], span[:n] = a, s
-        model.update(now, case)
+        seen, new = case == SEEN, case > SEEN
+        shift = np.where(seen, np.uint64(past_bits(step) if step else 0), ID_SHIFT.take(now) * new)
+        place = np.where(seen, smaller.astype(np.uint64), ID_PLACE.take(now) * new)
+        equal = np.where(seen, equal, 1).astype(np.uint64)
+        counts += np.bincount(at.ravel(), minlength=len(counts))
+        columns = (np.ascontiguousarray(x.T) for x in (begin, size, shift, place, equal))
+        for n, begin, size, shift, place, equal in zip(active[step:end], *columns):
+            unit = span[:n] >> CHANCE
+            s = unit * size[:n]
+            s >>= shift[:n]
+            unit *= begin[:n]
+            a = low[:n]
+            a += unit
+            a += s * place[:n]
+            s *= equal[:n]
+            span[:n] = s
+            small = np.flatnonzero(s <= LOW_WORD)
+            if len(small):
+                x, y = a[small], s[small]
+                shorten(x, y)
+                at = filled[small]
+                out[small, at] = x >> WORD
+                filled[small] = at + 1
+                low[small], span[small] = x << WORD, y << WORD
     rows = np.arange(lanes)
     out[rows, filled], out[rows, filled + 1] = low >> WORD, low & LOW_WORD
-    coded: list[bytes] = [b""] * lanes
-    for lane, i in enumerate(order):
-        coded[i] = out[lane, : filled[lane] + 2].tobytes()
-    return coded
+    return [row[: n + 2].tobytes() for row, n in zip(out, filled)]
 
 
 def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     """The ids of blocks written by `encode_blocks`; `sizes` are their numbers of ids."""
     if not coded:
         return []
-    order = sorted(range(len(coded)), key=lambda i: -sizes[i])
-    size_of = np.array([sizes[i] for i in order])
+    order = np.argsort(-np.array(sizes), kind="stable")
+    size_of = np.array(sizes)[order]
     lanes, steps = len(coded), int(size_of[0])
     words = np.zeros((lanes, max(map(len, coded)) // 4 + 1), np.uint64)
-    for lane, i in enumerate(order):
-        words[lane, : len(coded[i]) // 4] = np.frombuffer(coded[i], "<u4")
+    for row, i in zip(words, order):
+        row[: len(coded[i]) // 4] = np.frombuffer(coded[i], "<u4")
     model = Model(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     code, used = words[:, 0] << WORD | words[:, 1], np.full(lanes, 2)
-    out = np.zeros((steps, lanes), np.int64)
+    out = np.zeros((steps, lanes), np.uint16)
     past, shifts = np.zeros(lanes, np.uint64), CASE_SHIFT.copy()
+    begins = np.arange(lanes)  # of each block's past ids
     for step, n in enumerate(lengths_at(size_of, steps)):
         if step and is_renewed(step):
             shifts[SEEN] = past_bits(step)
-            past = past_table(out[step - (1 << past_bits(step)) : step, :n]).ravel()
+            past = past_table(out[step - (1 << past_bits(step)) : step, :n])
+            begins = np.arange(n) << past_bits(step)
         start, second, first = model.predict(step, n)
         unit = span[:n] >> CHANCE
         place = (code[:n] - low[:n]) // unit
@@ -211,25 +266,26 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
         begin = model.bounds.take(at)
         a, s = low[:n] + unit * begin, unit * (model.bounds.take(at + 1) - begin)
         s >>= shifts.take(case)
-        offset = (code[:n] - a) // s * (case >= SEEN)
+        offset = (code[:n] - a) // s  # 0 where a prediction was right
         seen = case == SEEN
-        entry = past.take((model.lane[:n] << int(shifts[SEEN])) + offset.astype(np.int64) * seen)
-        now = np.where(seen, entry & LOW_ID, CASE_EDGE.take(case) + offset)
+        entry = past.take(begins[:n] + offset.view(np.int64), mode="clip")  # counts only where the id was seen
+        now = np.where(seen, entry, CASE_EDGE.take(case) + offset).astype(np.uint16)
+        np.copyto(now, second, where=case == 0)
+        np.copyto(now, first, where=case == 1)
+        out[step, :n] = now
         entry >>= ID_BITS
         a += s * np.where(seen, entry & LOW_BEGIN, offset)
         s *= np.where(seen, entry >> BEGIN_BITS, np.uint64(1))
-        now = np.where(case == 0, second, np.where(case == 1, first, now)).astype(np.int64)
-        out[step, :n] = now
         small = np.flatnonzero(s <= LOW_WORD)
         if len(small):
             x, y = a[small], s[small]
-            y = np.where((x ^ (x + y - np.uint64(1))) >> WORD != 0, (~x + np.uint64(1)) & LOW_WORD, y)
+            shorten(x, y)
             code[small] = code[small] << WORD | words[small, used[small]]
             used[small] += 1
             a[small], s[small] = x << WORD, y << WORD
         low[:n], span[:n] = a, s
-        model.update(now, case)
-    ids: list[np.ndarray] = [out[:0, 0]] * lanes
-    for lane, i in enumerate(order):
-        ids[i] = out[: size_of[lane], lane]
+        model.update(now, at)
+    ids = [np.zeros(0, np.uint16)] * lanes
+    for i, row, n in zip(order, np.ascontiguousarray(out.T), size_of):
+        ids[i] = row[:n]
     return ids

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -39,6 +40,8 @@ SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x{85}]"
 UNEVEN_SPACE = rf"{SPACE} (?:{SPACE}|\z)|\x00"
 # A vocabulary of this kind always cuts a letter or digit from the sign after it; the apostrophe may belong to a short form.
 SIGN_AFTER_WORD = r"([\pL\pN])([^\pL\pN\pZ\x00-\x20'\x7F-\x{A0}])"
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+BYTE_SPACE = "\u0120"  # stands for a space in byte-level vocabularies
 
 
 def pick(values: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +68,7 @@ class IdEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.word_tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
         for tokenizer in (self.tokenizer, self.word_tokenizer):
@@ -78,11 +82,20 @@ class IdEncoder:
         self.word_tokenizer.add_special_tokens(["\0"])
         self.mark = self.word_tokenizer.token_to_id("\0")
         self.words: dict[str, bytes] = {}
+        cutter = self.tokenizer.pre_tokenizer
+        # Whether words of plain letters are neither changed nor cut before pairs are merged.
+        self.keeps_letters = self.tokenizer.normalizer is None and isinstance(cutter, ByteLevel) and not cutter.add_prefix_space
 
     def learn(self, words: list[str]) -> None:
         """Encode words that were not met before."""
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
+        if self.keeps_letters:
+            merge, is_plain = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch
+            plain = [word for word in words if is_plain(word)]
+            for word in plain:
+                self.words[word] = array("H", [t.id for t in merge(word.replace(" ", BYTE_SPACE))]).tobytes()
+            words = [word for word in words if word not in self.words]
         for i in range(0, len(words), CALL_WORDS):
             some = words[i : i + CALL_WORDS]
             ids = np.array(self.word_tokenizer.encode_batch_fast(["\0".join(some)], add_special_tokens=False)[0].ids, np.int64)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from supplyscore.llm.bpe import encode_texts, vocabulary_path
-from supplyscore.llm.id_coder import decode_blocks, encode_blocks
+from supplyscore.llm.id_coder import decode_blocks, encode_blocks, foresee
 from supplyscore.llm.token_files import END_ID, VOCABULARY, IdEncoder, read_token_files, write_token_files
 from supplyscore.sources.storage import run_dir
 
@@ -80,6 +80,18 @@ def test_range_coder_round_trip():
     assert len(coded[-1]) < 300  # a pattern is learnt
 
 
+def test_predictions_are_found_for_all_steps_at_once():
+    random = np.random.default_rng(3)
+    slots, ids = random.integers(0, 9, (5, 400)).astype(np.uint16), random.integers(0, 3, (5, 400)).astype(np.uint16)
+    trust, is_right = foresee(slots, ids)
+    for row in range(5):
+        table: dict[int, tuple[int, int]] = {}  # slot: predicted id, trust in it
+        for step, (slot, now) in enumerate(zip(slots[row].tolist(), ids[row].tolist())):
+            guess, held = table.get(slot, (0, 0))
+            assert (trust[row, step], is_right[row, step]) == (held, guess == now)
+            table[slot] = now, 1 + (guess == now)
+
+
 def test_frequent_ids_need_few_bits():
     """Ids in random order, so that only their frequencies tell anything: little above their entropy and one mention of each."""
     chances = 1 / np.arange(1, 201)
