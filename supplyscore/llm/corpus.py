@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -105,7 +106,7 @@ def split_words(texts: list[bytes], table: np.ndarray | None = None) -> Words:
     return Words(data, hashes, start, end, np.searchsorted(start, offsets))
 
 
-def steps(texts: list[bytes], size: int = STEP_BYTES) -> Iterator[slice]:
+def steps(texts: list[bytes] | list[str], size: int = STEP_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of about `size` bytes, so that working arrays stay small."""
     begin = total = 0
     for i, text in enumerate(texts):
@@ -122,13 +123,25 @@ def as_bytes(texts) -> list[bytes]:
     return [t.encode() if t else b"" for t in texts]
 
 
+def one_by_one(function: Callable[[pd.DataFrame | pd.Series], Iterator[pd.DataFrame]]) -> Callable[[Iterator], Iterator]:
+    """Apply a function to each batch, and let go of its texts before the next batch is read."""
+    return lambda batches: chain.from_iterable(map(function, batches))
+
+
 def text_udf(function: Callable[[str | None], tuple], schema: str) -> Callable[[str | Column], Column]:
-    """A column function: `function` of each text, as a struct of `schema`."""
+    """A column function: `function` of each text, as a struct of `schema`.
+
+    Results are handed on after every STEP_BYTES of text or so, as those of a whole batch can be larger than its texts.
+    """
     names = [field.split()[0] for field in schema.split(",")]
 
+    def apply(texts: pd.Series) -> Iterator[pd.DataFrame]:
+        for part in steps([t or "" for t in texts]):
+            yield pd.DataFrame([function(t) for t in texts.iloc[part]], columns=names, dtype=object)
+
     @F.pandas_udf(schema)
-    def run(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([function(t) for t in texts], columns=names, dtype=object)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return one_by_one(apply)(batches)
 
     return run
 

@@ -12,8 +12,8 @@ compared with each other, in blocks, and only across components.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from collections.abc import Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyscore.llm.components import connected_components
-from supplyscore.llm.corpus import BASE, as_bytes, mix, split_words, steps
+from supplyscore.llm.corpus import BASE, as_bytes, mix, one_by_one, split_words, steps
 from supplyscore.sources.storage import reliable_checkpoint
 
 WORDS = 5
@@ -111,11 +111,6 @@ def read_sets(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": batch["node"].iloc[part].array, "shingles": sets})
 
 
-def one_by_one(function: Callable[[pd.DataFrame], Iterator[pd.DataFrame]]) -> Callable[[Iterator], Iterator]:
-    """Apply a function to each batch, and let go of its texts before the next batch is read."""
-    return lambda batches: chain.from_iterable(map(function, batches))
-
-
 Row = tuple[int, int, bytes]  # node, root, shingles
 
 

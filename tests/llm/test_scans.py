@@ -6,11 +6,13 @@ import random
 from importlib.resources import files
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from supplyscore.llm import fingerprint, toxicity
+from supplyscore.llm.corpus import STEP_BYTES, map_texts, text_udf
 from supplyscore.llm.decontaminate import find_overlaps
 from supplyscore.llm.licences import find_notices, scan_licences, summarise, whole_library
 from supplyscore.llm.secret_scan import describe, find_secrets, redact, scan_secrets
@@ -209,3 +211,16 @@ def test_pipeline_keeps_clean_documents(spark, corpus):
 def test_scans_return_a_row_for_each_row(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     assert scan_secrets(docs).select("spans").count() == scan_licences(docs).select("labels").count() == docs.count()
+
+
+def test_results_are_handed_on_before_a_batch_is_done():
+    done = []
+    parts = text_udf(lambda t: (done.append(t),), "out string").func(iter([pd.Series(["x" * STEP_BYTES, None, "y" * STEP_BYTES, "z"])]))
+    assert len(next(parts)) == len(done) == 1
+    assert [len(p) for p in parts] == [2, 1] and len(done) == 4
+
+
+def test_results_of_a_large_batch_stay_with_their_rows(spark):
+    docs = spark.range(0, 40, 1, 1).selectExpr("id", "IF(id % 5 = 0, NULL, repeat('x', int(id * 10000))) AS text")
+    sizes = map_texts(docs, "id", "text", lambda t: (len(t or ""),), "size long")
+    assert {r.id: r.size for r in sizes.collect()} == {i: 10_000 * i * (i % 5 > 0) for i in range(40)}
