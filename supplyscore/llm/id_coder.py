@@ -9,7 +9,8 @@ block, and one for how well both predictions have held in their contexts.
 Counts grow with every id; the chances drawn from them are renewed every few ids.
 
 Every block starts afresh and can be decoded alone. Many blocks are coded side by
-side, one array element each, so a step costs a few array operations.
+side, one array element each, so a step costs a few array operations. Ranges are whole
+numbers up to 1 << 48 held as doubles, which are exact there and divide fast.
 """
 
 from __future__ import annotations
@@ -20,27 +21,27 @@ MAX_ID = 1 << 16
 SLOTS = 1024  # entries of a prediction table
 EDGES = np.array([0, 128, 256, 512, 1024, 2048, 4096, 8192, 12288, 16384, 24576, 32768, 49152, MAX_ID])
 CLASS = np.repeat(np.arange(len(EDGES) - 1), np.diff(EDGES))
-SHIFT = np.log2(np.diff(EDGES)).astype(np.uint64)
-CASES = 3 + len(SHIFT)  # 16, found in four halvings
-BOUNDS = CASES + 1
+CASES = 2 + len(EDGES)  # 16
 TRUST = 3  # 0: no prediction yet, 1: new or just wrong, 2: right the last time
 CHANCE_BITS = 15
-TRUST1, TRUST2 = np.int32(BOUNDS << 16), np.int32(TRUST * BOUNDS << 16)  # one step of trust in a table's entry
+TRUST1, TRUST2 = np.int32(1 << 16), np.int32(TRUST << 16)  # one step of trust in a table's entry
 HASH1, HASH2 = np.uint32(40503), np.uint32(30011)
 RENEW = 256  # ids between new chances; at the start of a block they are renewed at every power of two
 PAST_BITS = 10  # order 0 looks back on 1024 ids, or on the largest power of two that the block has
-WORD = np.uint64(32)
-LOW_WORD = np.uint64(0xFFFFFFFF)
-CHANCE = np.uint64(CHANCE_BITS)
+CHANCE = 2.0**-CHANCE_BITS
+WORD = 2.0**16  # what a range grows by when a word of 16 bits is written
+SMALL = 2.0**32  # ranges up to this one grow
 SEEN = 2  # the case of an id of order 0
-LANES = 512  # blocks that are encoded side by side
-# By id that is new: its case, the bits of its place in the class, and the place.
+LANES = 2048  # blocks that are encoded side by side
+ROWS = 256  # blocks whose ids are sorted at once
+UPTO = np.triu(np.ones((CASES, CASES)))  # sums up each case and those before it
+# By id that is new: its case, the share of its class that it has, and its place there.
 ID_CASE = CLASS + 3
-ID_SHIFT = SHIFT[CLASS]
-ID_PLACE = (np.arange(MAX_ID) - EDGES[CLASS]).astype(np.uint64)
+ID_SHARE = (1 / np.diff(EDGES)[CLASS]).astype(np.float32)
+ID_PLACE = (np.arange(MAX_ID) - EDGES[CLASS]).astype(np.int32)
 # By case, for decoding.
-CASE_SHIFT = np.concatenate([[0, 0, 0], SHIFT]).astype(np.uint64)
-CASE_EDGE = np.concatenate([[0, 0, 0], EDGES[:-1]]).astype(np.uint64)
+CASE_SHARE = np.concatenate([[1, 1, 1], 1 / np.diff(EDGES)]).astype(np.float32)
+CASE_EDGE = np.concatenate([[0, 0, 0], EDGES[:-1]]).astype(float)
 
 
 def is_renewed(step: int) -> bool:
@@ -58,14 +59,17 @@ def runs(values: np.ndarray) -> np.ndarray:
     return new
 
 
-def chances_of_cases(counts: np.ndarray) -> np.ndarray:
-    """Bounds of the cases in 1 << CHANCE_BITS, for each block and trust in the predictions."""
-    counts = counts.reshape(-1, TRUST * TRUST, BOUNDS)[..., :CASES]
-    sums = np.cumsum(4 * counts + counts.sum(1, keepdims=True) + 1, axis=2, dtype=np.float64)
-    bounds = np.zeros((*counts.shape[:2], BOUNDS), np.uint64)
-    # Doubles divide faster, and such small numbers exactly enough to be rounded down.
-    bounds[..., 1:] = np.floor(sums * ((1 << CHANCE_BITS) - CASES) / sums[..., -1:]) + np.arange(1, BOUNDS)
-    return bounds.ravel()
+def chances_of_cases(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the cases begin in 1 << CHANCE_BITS and their sizes, for each block and trust in the predictions."""
+    mixed = counts.reshape(-1, TRUST * TRUST, CASES).astype(float)
+    whole = mixed.sum(1, keepdims=True) + 1
+    mixed *= 4
+    mixed += whole
+    sums = mixed.reshape(-1, CASES) @ UPTO
+    ends = (sums * ((1 << CHANCE_BITS) - CASES) / sums[:, -1:]).astype(np.uint16) + np.arange(1, CASES + 1, dtype=np.uint16)
+    begins = np.zeros_like(ends)
+    begins[:, 1:] = ends[:, :-1]
+    return begins, (ends - begins).ravel()
 
 
 def foresee(slots: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,19 +101,19 @@ LOW_BEGIN = np.uint64((1 << PAST_BITS) - 1)
 
 
 def past_table(ids: np.ndarray) -> np.ndarray:
-    """For each place among the past ids of a block (column) in order: the id, how many are smaller and how many equal."""
-    ids = np.sort(np.ascontiguousarray(ids.T), axis=1, kind="stable")
+    """For each place among the past ids of a block (row) in order: the id, how many are smaller and how many equal."""
+    ids = ids.astype(np.int32, order="C")
+    ids.sort(axis=1)
     begins = np.flatnonzero(runs(ids))
     times = np.diff(begins, append=ids.size)
     entries = (times << PAST_BITS | begins & (ids.shape[1] - 1)) << 16 | ids.take(begins)
     return np.repeat(entries.astype(np.uint64), times)
 
 
-def shorten(low: np.ndarray, span: np.ndarray) -> None:
-    """End those small ranges at the next multiple of 1 << 32 that reach beyond it."""
-    beyond = np.flatnonzero((low ^ (low + span - np.uint64(1))) > LOW_WORD)
-    if len(beyond):
-        span[beyond] = (~low[beyond] + np.uint64(1)) & LOW_WORD
+def by_rows(find, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The results of `find` for all blocks, a few at a time to need little memory."""
+    found = [find(*(x[i : i + ROWS] for x in arrays)) for i in range(0, len(arrays[0]), ROWS)]
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 class Model:
@@ -117,20 +121,24 @@ class Model:
 
     def __init__(self, lanes: int):
         self.slots = np.arange(lanes) * SLOTS
-        self.rows = np.arange(lanes) * (TRUST * TRUST * BOUNDS)
-        # Where the bounds for this trust start << 16 | id
+        self.rows = np.arange(lanes) * (TRUST * TRUST)
+        # Trust << 16 | id
         self.order2, self.order1 = np.zeros((2, lanes * SLOTS), np.int32)
-        self.counts = np.zeros(lanes * TRUST * TRUST * BOUNDS, np.int64)
+        self.counts = np.zeros(lanes * TRUST * TRUST * CASES, np.int64)
         self.uncounted: list[np.ndarray] = []
         self.last, self.second_last = np.zeros((2, lanes), np.uint32)
 
-    def predict(self, step: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the first n blocks: where their bounds start, and the ids of order 2 and 1."""
+    def predict(self, step: int, n: int, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the first n blocks: the row of their chances, and the ids of order 2 and 1.
+
+        `shares` are those that one place has of each case.
+        """
         if is_renewed(step):
             if self.uncounted:
                 self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
                 self.uncounted.clear()
-            self.bounds = chances_of_cases(self.counts)
+            self.begins, sizes = by_rows(chances_of_cases, self.counts.reshape(len(self.slots), -1))
+            self.sizes = (sizes.reshape(-1, CASES) * shares).ravel()
         one, slots = self.last[:n] * HASH1, self.slots[:n]
         self.at2 = slots + (one + self.second_last[:n] * HASH2 >> 4 & (SLOTS - 1))
         self.at1 = slots + (one >> 3 & (SLOTS - 1))
@@ -140,7 +148,7 @@ class Model:
         return self.rows[:n] + ((second >> 16) + (first >> 16)), *self.guesses
 
     def update(self, ids: np.ndarray, at: np.ndarray) -> None:
-        """Learn the next ids, whose cases have their lower bounds at `at`."""
+        """Learn the next ids, whose cases are counted at `at`."""
         self.uncounted.append(at)
         second, first = self.guesses
         self.second_last, self.last = self.last, ids.astype(np.uint32)
@@ -175,64 +183,81 @@ def encode_lanes(blocks: list[np.ndarray]) -> list[bytes]:
     ids = np.zeros((lanes, steps), np.uint16)
     for row, block in zip(ids, blocks):
         row[: len(block)] = block
-    last, second_last = np.zeros((2, lanes, steps), np.uint32)
-    last[:, 1:], second_last[:, 2:] = ids[:, :-1], ids[:, :-2]
-    last *= HASH1
-    second_last *= HASH2
-    second_last += last
-    trust2, is_right2 = foresee((second_last >> 4 & (SLOTS - 1)).astype(np.uint16), ids)
-    trust1, is_right1 = foresee((last >> 3 & (SLOTS - 1)).astype(np.uint16), ids)
-    trust = trust2 * np.uint8(TRUST) + trust1
-    lane, counts = np.arange(lanes)[:, None], np.zeros(lanes * TRUST * TRUST * BOUNDS, np.int64)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    out, filled = np.zeros((lanes, steps + 2), "<u4"), np.zeros(lanes, np.int64)
+
+    def trust_and_right(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        last, second_last = np.zeros((2, *ids.shape), np.uint32)
+        last[:, 1:], second_last[:, 2:] = ids[:, :-1], ids[:, :-2]
+        last *= HASH1
+        second_last *= HASH2
+        second_last += last
+        trust2, is_right2 = foresee((second_last >> 4 & (SLOTS - 1)).astype(np.uint16), ids)
+        trust1, is_right1 = foresee((last >> 3 & (SLOTS - 1)).astype(np.uint16), ids)
+        return trust2 * np.uint8(TRUST) + trust1, is_right2, is_right1
+
+    trust, is_right2, is_right1 = by_rows(trust_and_right, ids)
+    lane, counts = np.arange(lanes)[:, None], np.zeros(lanes * TRUST * TRUST * CASES, np.int64)
+    low, span = np.zeros(lanes), np.full(lanes, SMALL * WORD)
+    out, filled = np.zeros((lanes, 2 * steps + 3), np.uint32), np.zeros(lanes, np.int64)
     active = lengths_at(sizes, steps)
     renewed = [step for step in range(steps) if is_renewed(step)]
     for step, end in zip(renewed, [*renewed[1:], steps]):
         n, part = active[step], np.s_[: active[step], step:end]
         past = 1 << past_bits(step) if step else 0
         if step in (0, RENEW):  # the first, short stretches need few ranks
-            rank = ranks(ids if step else ids[:, :RENEW])
-            width = rank.shape[1]
-        times = np.bincount((rank[:n, step - past : step] + lane[:n] * width).ravel(), minlength=n * width).astype(np.int32)
-        upto, at = np.cumsum(times, dtype=np.int32), rank[part] + lane[:n] * width
+            (rank,) = by_rows(lambda x: (ranks(x),), ids if step else ids[:, :RENEW])
+            width = int(rank.max()) + 1
+            rank += lane.astype(np.int32) * np.int32(width)
+            times, begin, upto = np.zeros(lanes * width, np.int32), 0, 0
+        # How often each id is among the past ones: only what has changed since the last time is counted.
+        times = times[: n * width]
+        for sign, a, b in ((1, upto, step), (1, step - past, begin), (-1, begin, step - past)):
+            if a < b:
+                times += sign * np.bincount(rank[:n, a:b].ravel(), minlength=n * width)
+        begin, upto = step - past, step
+        sums, at = np.cumsum(times, dtype=np.int32), rank[part]
         equal = times.take(at)
-        smaller = upto.take(at) - equal - lane[:n] * past
+        smaller = sums.take(at) - equal - lane[:n].astype(np.int32) * np.int32(past)
         now = ids[part]
         case = np.where(equal > 0, SEEN, ID_CASE.take(now))
         case[is_right1[part]] = 1
         case[is_right2[part]] = 0
-        bounds, at = chances_of_cases(counts), (lane[:n] * (TRUST * TRUST) + trust[part]) * BOUNDS + case
-        begin = bounds.take(at)
-        size = bounds.take(at + 1) - begin
+        begins, widths = by_rows(chances_of_cases, counts.reshape(lanes, -1))
+        at = (lane[:n] * (TRUST * TRUST) + trust[part]) * CASES + case
+        counts += np.bincount(at.ravel(), minlength=len(counts))
         # The place among the past ids or in the class; a right prediction needs none.
         seen, new = case == SEEN, case > SEEN
-        shift = np.where(seen, np.uint64(past_bits(step) if step else 0), ID_SHIFT.take(now) * new)
-        place = np.where(seen, smaller.astype(np.uint64), ID_PLACE.take(now) * new)
-        equal = np.where(seen, equal, 1).astype(np.uint64)
-        counts += np.bincount(at.ravel(), minlength=len(counts))
-        columns = (np.ascontiguousarray(x.T) for x in (begin, size, shift, place, equal))
-        for n, begin, size, shift, place, equal in zip(active[step:end], *columns):
-            unit = span[:n] >> CHANCE
-            s = unit * size[:n]
-            s >>= shift[:n]
-            unit *= begin[:n]
+        share = np.where(seen, np.float32(1 / max(past, 1)), np.where(new, ID_SHARE.take(now), np.float32(1)))
+        place = np.where(seen, smaller, ID_PLACE.take(now) * new)
+        columns = (begins.take(at), widths.take(at) * share, place, np.where(seen, equal, np.int32(1)))
+        columns = (np.ascontiguousarray(x.T, float) for x in columns)
+        for n, start, size, place, equal in zip(active[step:end], *columns):
+            unit = np.floor(span[:n] * CHANCE)
+            s = np.floor(unit * size[:n])
+            unit *= start[:n]
             a = low[:n]
             a += unit
             a += s * place[:n]
             s *= equal[:n]
             span[:n] = s
-            small = np.flatnonzero(s <= LOW_WORD)
-            if len(small):
-                x, y = a[small], s[small]
-                shorten(x, y)
-                at = filled[small]
-                out[small, at] = x >> WORD
+            small = np.flatnonzero(s <= SMALL)
+            while len(small):
+                x, y, at = low[small], span[small] * WORD, filled[small]
+                word = np.floor(x / SMALL)
+                out[small, at] = word
                 filled[small] = at + 1
-                low[small], span[small] = x << WORD, y << WORD
+                low[small], span[small] = (x - word * SMALL) * WORD, y
+                small = small[y <= SMALL]
     rows = np.arange(lanes)
-    out[rows, filled], out[rows, filled + 1] = low >> WORD, low & LOW_WORD
-    return [row[: n + 2].tobytes() for row, n in zip(out, filled)]
+    for _ in range(3):
+        word = np.floor(low / SMALL)
+        out[rows, filled] = word
+        low = (low - word * SMALL) * WORD
+        filled += 1
+    out = out[:, : filled.max()]
+    while (over := out >> 16).any():  # a sum may carry into the words before it
+        out &= 0xFFFF
+        out[:, :-1] += over[:, 1:]
+    return [row[:n].astype("<u2").tobytes() for row, n in zip(out, filled)]
 
 
 def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
@@ -242,48 +267,52 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     order = np.argsort(-np.array(sizes), kind="stable")
     size_of = np.array(sizes)[order]
     lanes, steps = len(coded), int(size_of[0])
-    words = np.zeros((lanes, max(map(len, coded)) // 4 + 1), np.uint64)
+    words = np.zeros((lanes, max(map(len, coded)) // 2 + 1), np.uint16)
     for row, i in zip(words, order):
-        row[: len(coded[i]) // 4] = np.frombuffer(coded[i], "<u4")
+        row[: len(coded[i]) // 2] = np.frombuffer(coded[i], "<u2")
     model = Model(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    code, used = words[:, 0] << WORD | words[:, 1], np.full(lanes, 2)
+    # How far the coded number lies above the start of the range.
+    code, span = words[:, :3] @ np.array([SMALL, WORD, 1]), np.full(lanes, SMALL * WORD)
+    used = np.arange(lanes) * words.shape[1] + 3
     out = np.zeros((steps, lanes), np.uint16)
-    past, shifts = np.zeros(lanes, np.uint64), CASE_SHIFT.copy()
+    past, shares = np.zeros(lanes, np.uint64), CASE_SHARE.copy()
     begins = np.arange(lanes)  # of each block's past ids
     for step, n in enumerate(lengths_at(size_of, steps)):
         if step and is_renewed(step):
-            shifts[SEEN] = past_bits(step)
-            past = past_table(out[step - (1 << past_bits(step)) : step, :n])
+            shares[SEEN] = 0.5 ** past_bits(step)
+            (past,) = by_rows(lambda x: (past_table(x),), out[step - (1 << past_bits(step)) : step, :n].T)
             begins = np.arange(n) << past_bits(step)
-        start, second, first = model.predict(step, n)
-        unit = span[:n] >> CHANCE
-        place = (code[:n] - low[:n]) // unit
-        at = start
-        for half in (8, 4, 2, 1):
-            at = at + half * (model.bounds.take(at + half) <= place)
-        case = at - start
-        begin = model.bounds.take(at)
-        a, s = low[:n] + unit * begin, unit * (model.bounds.take(at + 1) - begin)
-        s >>= shifts.take(case)
-        offset = (code[:n] - a) // s  # 0 where a prediction was right
-        seen = case == SEEN
-        entry = past.take(begins[:n] + offset.view(np.int64), mode="clip")  # counts only where the id was seen
-        now = np.where(seen, entry, CASE_EDGE.take(case) + offset).astype(np.uint16)
+        row, second, first = model.predict(step, n, shares)
+        unit = np.floor(span[:n] * CHANCE)
+        a = code[:n]
+        # Cases that begin at or below the code, eight to a 64-bit number.
+        below = model.begins.take(row, axis=0) <= (a / unit).astype(np.uint16)[:, None]
+        below = np.bitwise_count(below.view(np.uint64))
+        case = (below[:, 0] + below[:, 1]).astype(np.int64) - 1
+        at = row * CASES + case
+        a -= unit * model.begins.take(at)
+        s = np.floor(unit * model.sizes.take(at))
+        offset = np.floor(a / s)  # 0 where a prediction was right
+        now = (CASE_EDGE.take(case) + offset).astype(np.uint16)
         np.copyto(now, second, where=case == 0)
         np.copyto(now, first, where=case == 1)
+        seen = np.flatnonzero(case == SEEN)
+        if len(seen):
+            entry = past.take(begins[seen] + offset[seen].astype(np.int64))
+            now[seen] = entry.astype(np.uint16)
+            entry >>= ID_BITS
+            offset[seen] = entry & LOW_BEGIN
+        a -= s * offset
+        if len(seen):
+            s[seen] *= entry >> BEGIN_BITS
         out[step, :n] = now
-        entry >>= ID_BITS
-        a += s * np.where(seen, entry & LOW_BEGIN, offset)
-        s *= np.where(seen, entry >> BEGIN_BITS, np.uint64(1))
-        small = np.flatnonzero(s <= LOW_WORD)
-        if len(small):
-            x, y = a[small], s[small]
-            shorten(x, y)
-            code[small] = code[small] << WORD | words[small, used[small]]
-            used[small] += 1
-            a[small], s[small] = x << WORD, y << WORD
-        low[:n], span[:n] = a, s
+        span[:n] = s
+        small = np.flatnonzero(s <= SMALL)
+        while len(small):
+            y, place = span[small] * WORD, used[small]
+            code[small] = code[small] * WORD + words.take(place)
+            used[small], span[small] = place + 1, y
+            small = small[y <= SMALL]
         model.update(now, at)
     ids = [np.zeros(0, np.uint16)] * lanes
     for i, row, n in zip(order, np.ascontiguousarray(out.T), size_of):

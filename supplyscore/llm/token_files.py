@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -38,17 +39,23 @@ FILE_COLUMNS = (
 # White space that is cut into words in a way that depends on more than one space, and the mark between runs.
 SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x{85}]"
 UNEVEN_SPACE = rf"{SPACE} (?:{SPACE}|\z)|\x00"
-# A vocabulary of this kind always cuts a letter or digit from the sign after it; the apostrophe may belong to a short form.
-SIGN_AFTER_WORD = r"([\pL\pN])([^\pL\pN\pZ\x00-\x20'\x7F-\x{A0}])"
-PLAIN_WORD = re.compile(" ?[A-Za-z]+")
-BYTE_SPACE = "\u0120"  # stands for a space in byte-level vocabularies
+# Places where a vocabulary of this kind always cuts: letters, digits and other signs stand apart, and so does
+# single white space between them. An apostrophe may belong to a short form.
+SIGN = r"[^\pL\pN\pZ\x00-\x20'\x7F-\x{A0}]"
+CUTS = (
+    (rf"(\pL)(\pN|{SIGN})", "\\1\0\\2"),
+    (rf"(\pN)(\pL|{SIGN})", "\\1\0\\2"),
+    (rf"({SIGN})(\n?)([\pL\pN])", "\\1\0\\2\0\\3"),
+)
+ONE_PIECE = rf"^(?: ?(?:\pL+|\pN+|{SIGN}+)|\n)$"  # words that are not cut before pairs are merged
 
 
 def pick(values: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices of `values` that `codes` name, one after the other, and their offsets."""
-    sizes = np.diff(offsets)[codes]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.arange(ends[-1]) + np.repeat(offsets[codes] - ends[:-1], sizes)], ends
+    """The slices of 16-bit `values` that `codes` name, one after the other, and their offsets."""
+    buffers = [None, pa.py_buffer(2 * offsets), pa.py_buffer(values)]
+    slices = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).take(pa.array(codes))
+    ends = np.frombuffer(slices.buffers()[1], np.int64, len(codes) + 1) // 2
+    return np.frombuffer(slices.buffers()[2] or b"", "<u2", ends[-1]), ends
 
 
 def spread(parts: pa.ListArray, encode: Callable[[pa.Array], tuple]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +65,18 @@ def spread(parts: pa.ListArray, encode: Callable[[pa.Array], tuple]) -> tuple[np
     return ids, offsets[parts.offsets.to_numpy()]
 
 
+def byte_letters() -> np.ndarray:
+    """The letter (UTF-16) that stands for each byte in byte-level vocabularies."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letters = np.zeros(256, "<u2")
+    letters[shown] = shown
+    letters[letters == 0] = np.arange(256, 512 - len(shown))
+    return letters
+
+
+BYTE_LETTERS = byte_letters()
+
+
 class IdEncoder:
     """Ids of whole texts by the tokenizers library, which rarely meets a word twice.
 
@@ -81,43 +100,55 @@ class IdEncoder:
         # Splits the ids of many words that are encoded in one call.
         self.word_tokenizer.add_special_tokens(["\0"])
         self.mark = self.word_tokenizer.token_to_id("\0")
-        self.words: dict[str, bytes] = {}
         cutter = self.tokenizer.pre_tokenizer
-        # Whether words of plain letters are neither changed nor cut before pairs are merged.
-        self.keeps_letters = self.tokenizer.normalizer is None and isinstance(cutter, ByteLevel) and not cutter.add_prefix_space
-
-    def learn(self, words: list[str]) -> None:
-        """Encode words that were not met before."""
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        if self.keeps_letters:
-            merge, is_plain = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch
-            plain = [word for word in words if is_plain(word)]
-            for word in plain:
-                self.words[word] = array("H", [t.id for t in merge(word.replace(" ", BYTE_SPACE))]).tobytes()
-            words = [word for word in words if word not in self.words]
-        for i in range(0, len(words), CALL_WORDS):
-            some = words[i : i + CALL_WORDS]
-            ids = np.array(self.word_tokenizer.encode_batch_fast(["\0".join(some)], add_special_tokens=False)[0].ids, np.int64)
-            marks = np.flatnonzero(ids == self.mark)
-            data = ids.astype("<u2").tobytes()
-            begins, ends = [0, *(2 * marks + 2).tolist()], [*(2 * marks).tolist(), len(data)]
-            self.words.update((word, data[a:b]) for word, a, b in zip(some, begins, ends))
+        # Whether words of one piece go to the merging of pairs as they are.
+        self.keeps_words = self.tokenizer.normalizer is None and isinstance(cutter, ByteLevel) and not cutter.add_prefix_space
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids, self.offsets = pa.array([], pa.large_string()), np.zeros(0, "<u2"), np.zeros(1, np.int64)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """Encode words that were not met before. Returns their places among all words."""
+        one_piece = pc.match_substring_regex(words, ONE_PIECE).to_numpy(zero_copy_only=False) & self.keeps_words
+        order, places = np.concatenate([np.flatnonzero(one_piece), np.flatnonzero(~one_piece)]), np.empty(len(words), np.int64)
+        places[order] = np.arange(len(self.words), len(self.words) + len(words))
+        words, n = words.take(pa.array(order)), int(one_piece.sum())
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        found = [self.merge("\0".join(texts[i : min(i + CALL_WORDS, n)])) for i in range(0, n, CALL_WORDS)]
+        found += [self.cut_and_merge("\0".join(texts[i : i + CALL_WORDS])) for i in range(n, len(texts), CALL_WORDS)]
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        ends = np.cumsum(np.concatenate([sizes for _, sizes in found]))
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + ends])
+        return places
+
+    def merge(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of one piece each, and how many each word has."""
+        letters = BYTE_LETTERS[np.frombuffer(words.encode(), np.uint8)].tobytes().decode("utf-16-le")
+        tokens = [*map(self.tokenizer.model.tokenize, letters.split(chr(BYTE_LETTERS[0])))]
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        return np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u2", sizes.sum()), sizes
+
+    def cut_and_merge(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words, and how many each word has."""
+        ids = np.array(self.word_tokenizer.encode_batch_fast([words], add_special_tokens=False)[0].ids, np.int64)
+        marks = np.flatnonzero(ids == self.mark)
+        return ids[ids != self.mark].astype("<u2"), np.diff(marks, prepend=-1, append=len(ids)) - 1
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = words.to_pylist()
-        found = [*map(self.words.get, words)]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if new:
-            self.learn([words[i] for i in new])
-            for i in new:
-                found[i] = self.words[words[i]]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
-        return np.frombuffer(b"".join(found), "<u2"), np.concatenate([[0], np.cumsum(sizes)])
+        if len(self.words) > KEPT_WORDS:
+            self.forget()
+        places = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = self.learn(words.take(pa.array(new)))
+        return pick(self.ids, self.offsets, places)
 
     def encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.replace_substring_regex(runs, SIGN_AFTER_WORD, "\\1\0\\2")
-        return spread(pc.split_pattern(words, "\0"), self.encode_words)
+        for place, cut in CUTS:
+            runs = pc.replace_substring_regex(runs, place, cut)
+        return spread(pc.split_pattern(runs, "\0"), self.encode_words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as 16-bit integers."""

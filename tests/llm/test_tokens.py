@@ -60,6 +60,16 @@ def test_words_encoded_apart_give_the_ids_of_whole_texts():
     assert not wrong
 
 
+def test_parts_of_words_are_encoded_once():
+    encoder = IdEncoder(vocabulary_path(name=VOCABULARY))
+    encoder.encode(["ab12.\ncd é7"])
+    known = len(encoder.words)
+    again = ["12ab.\ncd12 é.\ncd", "ab7cd.\n12"]
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in again]
+    assert [ids.tolist() for ids in encoder.encode(again)] == whole
+    assert len(encoder.words) == known
+
+
 def test_damaged_block_is_found(spark, docs):
     from pyspark.sql import functions as F
 
